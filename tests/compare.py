@@ -26,7 +26,7 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v, digits: int):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float):
         if math.isnan(v):

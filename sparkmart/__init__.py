@@ -14,3 +14,12 @@ Layers:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions this package ships to Python workers (pandas UDFs, grouped map
+# functions) are serialised by value, so executors run them without an
+# installed copy of the package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -62,38 +62,47 @@ def assign_nodes(df: DataFrame, tree: Tree, depth: int, out: str = "node") -> Da
 
 
 def grow(df: DataFrame, target: str, features: list[str], max_depth: int = 4, min_size: int = 2) -> Tree:
-    """Grow a multiway tree by gain ratio.  ``df`` holds string features and the target."""
+    """Grow a multiway tree by gain ratio.  ``df`` holds string features and the target.
+
+    One aggregation per level: counts per (node, feature, value, class) for
+    the open nodes; a node's class counts are the counts of any one feature
+    summed over its values.
+    """
     tree = Tree(features)
     frontier = {ROOT}
     used: dict[str, set[str]] = {ROOT: set()}
     for depth in range(max_depth + 1):
         rows = assign_nodes(df, tree, depth).select("node", F.col(target).alias("y"), *features)
-        class_counts = rows.groupBy("node", "y").count().collect()
-        per_node: dict[str, dict[str, int]] = defaultdict(dict)
-        for r in class_counts:
-            per_node[r["node"]][r["y"]] = r["count"]
-        open_nodes = {n for n in per_node if n in frontier and len(per_node[n]) > 1
-                      and sum(per_node[n].values()) >= min_size}
-        for n, counts in per_node.items():
-            tree.node_sizes[n] = sum(counts.values())
-        if depth == max_depth or not open_nodes:
-            tree.leaves.update({n: c for n, c in per_node.items() if n in frontier})
+        if depth == max_depth:
+            final = rows.groupBy("node", "y").count().collect()
+            per_node: dict[str, dict[str, int]] = defaultdict(dict)
+            for r in final:
+                if r["node"] in frontier:
+                    per_node[r["node"]][r["y"]] = r["count"]
+            tree.leaves.update(per_node)
+            tree.node_sizes.update({n: sum(c.values()) for n, c in per_node.items()})
             break
-        long = rows.where(F.col("node").isin(*open_nodes)).select(
+        long = rows.where(F.col("node").isin(*frontier)).select(
             "node", "y", F.inline(F.array(*[F.struct(F.lit(f).alias("feature"),
                                                      F.coalesce(F.col(f), F.lit("∅")).alias("v")) for f in features])))
         stats = long.groupBy("node", "feature", "v", "y").count().collect()
         table: dict[tuple[str, str], dict[str, dict[str, int]]] = defaultdict(lambda: defaultdict(dict))
+        per_node = defaultdict(dict)
         for r in stats:
             table[(r["node"], r["feature"])][r["v"]][r["y"]] = r["count"]
+            if r["feature"] == features[0]:
+                per_node[r["node"]][r["y"]] = per_node[r["node"]].get(r["y"], 0) + r["count"]
         new_frontier = set()
         for n in frontier:
-            if n not in open_nodes:
-                if n in per_node:
-                    tree.leaves[n] = per_node[n]
+            if n not in per_node:
+                continue
+            counts = per_node[n]
+            total = sum(counts.values())
+            tree.node_sizes[n] = total
+            if len(counts) < 2 or total < min_size:
+                tree.leaves[n] = counts
                 continue
-            total = sum(per_node[n].values())
-            h = _entropy(list(per_node[n].values()))
+            h = _entropy(list(counts.values()))
             best = None
             for f in features:
                 if f in used[n]:
@@ -101,8 +110,9 @@ def grow(df: DataFrame, target: str, features: list[str], max_depth: int = 4, mi
                 parts = table.get((n, f))
                 if not parts or len(parts) < 2:
                     continue
-                cond = sum(sum(c.values()) / total * _entropy(list(c.values())) for c in parts.values())
-                split_info = -sum((sum(c.values()) / total) * math.log2(sum(c.values()) / total) for c in parts.values())
+                sizes = [sum(c.values()) for c in parts.values()]
+                cond = sum(sz / total * _entropy(list(c.values())) for sz, c in zip(sizes, parts.values()))
+                split_info = -sum((sz / total) * math.log2(sz / total) for sz in sizes)
                 gain = h - cond
                 if gain <= 1e-12 or split_info <= 0:
                     continue
@@ -110,7 +120,7 @@ def grow(df: DataFrame, target: str, features: list[str], max_depth: int = 4, mi
                 if best is None or ratio > best[0] + 1e-12 or (abs(ratio - best[0]) <= 1e-12 and f < best[1]):
                     best = (ratio, f, gain, parts)
             if best is None:
-                tree.leaves[n] = per_node[n]
+                tree.leaves[n] = counts
                 continue
             _, f, gain, parts = best
             tree.splits[n] = f

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmart.functions.parsing import parse_day, parse_money, status_is_paid
+from sparkmart.functions.parsing import money_or_zero, parse_day, parse_money, status_is_paid
 
 # Columns of the standard order table that the retail jobs read.
 ORDER_FACT_COLUMNS = (
@@ -64,10 +64,22 @@ def effective_orders(order_lines: DataFrame, extra: tuple[str, ...] = (), where:
 
     For each order_id the line with the greatest line_id wins, whatever its
     status; the order is kept only when that line's trimmed status is a paid
-    status.  ``extra`` adds columns of :func:`order_facts` (``channel``,
-    ``ship_city``, ``product_name``); ``where`` filters lines before the pick.
+    status.  ``extra`` adds raw columns (``channel``, ``ship_city``,
+    ``product_name``); ``where`` filters lines before the pick and may use
+    ``order_day``.  Day and money texts are parsed after the pick, so the
+    parsing runs once per order rather than once per exported line.
     """
-    facts = order_facts(order_lines)
-    cols = list(ORDER_FACT_COLUMNS) + list(extra)
-    latest = latest_line_per_order(facts, cols, where=where)
-    return latest.where(status_is_paid("order_status"))
+    raw = ["order_id", "line_id", "shop_id", "order_date", "product_id", "buyer_id", "quantity",
+           "payment_amount", "refund_amount", "order_status", *extra]
+    src = order_lines
+    if where is not None:
+        src = src.withColumn("order_day", parse_day("order_date"))
+    latest = latest_line_per_order(src, raw, where=where).where(status_is_paid("order_status"))
+    return latest.select(
+        "order_id", "line_id", "shop_id", parse_day("order_date").alias("order_day"), "product_id", "buyer_id",
+        F.coalesce(F.col("quantity"), F.lit(0.0)).alias("quantity"),
+        money_or_zero("payment_amount").alias("payment_amount"),
+        money_or_zero("refund_amount").alias("refund_amount"),
+        F.trim("order_status").alias("order_status"),
+        *extra,
+    )

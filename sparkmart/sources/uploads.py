@@ -139,6 +139,8 @@ def _json_text(v) -> str | None:
         return None
     if isinstance(v, bool):
         return "true" if v else "false"
+    if isinstance(v, float) and v.is_integer() and abs(v) < 1e16:
+        return str(int(v))
     if isinstance(v, (int, float)):
         return repr(v)
     if isinstance(v, str):

@@ -1,4 +1,11 @@
-"""Daily traffic totals per shop from a stream of traffic exports, repeated rows counted once."""
+"""Daily traffic totals per shop from a stream of traffic exports, repeated rows counted once.
+
+The stream's only state is the set of row ids already seen
+(``dropDuplicates`` on ``row_id``, checkpointed).  Each micro-batch appends
+its first-seen rows to its own folder of a row log (a replayed batch
+overwrites its folder), so every row id is in the log exactly once and the
+daily totals are plain sums over the log.
+"""
 
 from __future__ import annotations
 
@@ -13,34 +20,19 @@ COUNTS = ("impressions", "clicks", "visitors", "payment_buyers")
 
 
 def start(spark: SparkSession, source_dir: str, checkpoint: str, out_dir: str, files_per_batch: int | None = None):
-    """Start the stream: drop repeated row_ids (state keyed by row_id), update daily sums per shop.
-
-    Every micro-batch emits the new running totals of the (shop, day) pairs
-    it touched; :func:`read_totals` keeps the latest emitted total per pair.
-    """
+    """Start the stream: drop row ids seen before, log each new row with its readable day."""
     rows = parquet_stream(spark, source_dir, TABLE_SCHEMAS["traffic_daily"], files_per_batch)
-    unique = rows.dropDuplicates(["row_id"])
-    daily = unique.select("shop_id", parse_day("stat_date").alias("day"),
-                          *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in COUNTS]).where(
-        F.col("day").isNotNull())
-    totals = daily.groupBy("shop_id", "day").agg(*[F.sum(c).alias(c) for c in COUNTS])
-    return (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(_stamp_writer(out_dir)).trigger(availableNow=True).start())
-
-
-def _stamp_writer(out_dir: str):
-    inner = batch_writer(out_dir)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        inner(batch.withColumn("_batch", F.lit(batch_id)), batch_id)
-    return write
+    unique = rows.dropDuplicates(["row_id"]).select(
+        "row_id", "shop_id", parse_day("stat_date").alias("day"),
+        *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in COUNTS])
+    return (unique.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+            .foreachBatch(batch_writer(out_dir)).trigger(availableNow=True).start())
 
 
 def read_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current totals: the latest emitted row per (shop, day)."""
-    log = spark.read.parquet(out_dir)
-    latest = log.groupBy("shop_id", "day").agg(F.max(F.struct("_batch", *COUNTS)).alias("l"))
-    return latest.select("shop_id", "day", *[F.col(f"l.{c}").alias(c) for c in COUNTS])
+    """Current totals per shop and readable day."""
+    log = spark.read.parquet(out_dir).where(F.col("day").isNotNull())
+    return log.groupBy("shop_id", "day").agg(*[F.sum(c).alias(c) for c in COUNTS])
 
 
 def run(spark: SparkSession, source_dir: str, checkpoint: str, out_dir: str, files_per_batch: int | None = None) -> DataFrame:

@@ -109,6 +109,8 @@ def py_json(text: str) -> list[tuple]:
             return None
         if isinstance(v, bool):
             return "true" if v else "false"
+        if isinstance(v, float) and v == int(v):
+            return str(int(v))
         if isinstance(v, (int, float)):
             return repr(v)
         if isinstance(v, str):

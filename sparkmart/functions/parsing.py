@@ -75,3 +75,10 @@ def status_is_fulfilled(c) -> Column:
 def channel_key(c) -> Column:
     """Sales channel folded to one spelling: trimmed, lower case, NULL → ``unknown``."""
     return F.coalesce(F.lower(F.trim(_col(c))), F.lit("unknown"))
+
+
+def excel_serial_day(c) -> Column:
+    """Day from a spreadsheet serial day number (day 1 = 1899-12-31; origin 1899-12-30)."""
+    n = _col(c).try_cast("double")
+    return F.when((n >= 1) & (n <= 2958465) & (n == F.floor(n)), F.date_add(F.lit("1899-12-30").cast("date"),
+                                                                               n.cast("int")))

@@ -92,20 +92,25 @@ class Design:
     means: dict[str, float]
     stds: dict[str, float]
     dummies: list[tuple[str, str]]
+    degree: int = 1
 
     def columns(self) -> list[Column]:
         out = []
         for c in self.numeric:
             x = F.coalesce(F.col(c).cast("double"), F.lit(self.medians[c]))
             sd = self.stds[c] or 1.0
-            out.append(((x - F.lit(self.means[c])) / F.lit(sd)).alias(c))
+            z = (x - F.lit(self.means[c])) / F.lit(sd)
+            out.append(z.alias(c))
+            # Polynomial terms are powers of the standardised numeric features only.
+            out += [F.pow(z, k).alias(f"{c}^{k}") for k in range(2, self.degree + 1)]
         for c, level in self.dummies:
             v = F.coalesce(F.col(c), F.lit("unknown"))
             out.append(F.when(v == level, 1.0).otherwise(0.0).alias(f"{c}_{level}"))
         return out
 
     def names(self) -> list[str]:
-        return list(self.numeric) + [f"{c}_{lvl}" for c, lvl in self.dummies]
+        powers = [n for c in self.numeric for n in [c] + [f"{c}^{k}" for k in range(2, self.degree + 1)]]
+        return powers + [f"{c}_{lvl}" for c, lvl in self.dummies]
 
 
 def fit_design(train: DataFrame, numeric: tuple[str, ...], categorical: tuple[str, ...]) -> Design:
@@ -129,22 +134,29 @@ class RidgeResult:
     residuals: DataFrame
 
 
-def fit_ridge(spark: SparkSession, data_dir: str, lam: float = 0.0) -> RidgeResult:
-    """Ridge regression of spend on buyer attributes with every side table."""
+def fit_ridge(spark: SparkSession, data_dir: str, lam: float = 0.0, degree: int = 1) -> RidgeResult:
+    """Ridge regression of spend on buyer attributes with every side table.
+
+    ``degree`` (1–5) adds powers of the standardised numeric features.
+    """
+    if not 1 <= degree <= 5:
+        raise ValueError("degree must be within 1..5")
     bp = _buyers(spark, data_dir).where(F.col(TARGET).isNotNull())
     marked = bp.withColumn("is_train", training_mark(F.col("buyer_id")))
     train = marked.where("is_train")
     design = fit_design(train, RIDGE_NUMERIC, RIDGE_CATEGORICAL)
+    design.degree = degree
     feats = design.columns()
     names = design.names()
-    xtx, xty, yy, n = R.gram_sums(train.select(*feats, F.col(TARGET).alias("y")), [F.col(c) for c in names], F.col("y"))
+    xtx, xty, yy, n = R.gram_sums(train.select(*feats, F.col(TARGET).alias("y")), [F.col(f"`{c}`") for c in names],
+                                  F.col("y"))
     fit = R.ridge_from_sums(xtx, xty, yy, n, lam, ["intercept"] + names)
     coef = spark.createDataFrame(R.coefficient_rows(fit), "term string, coefficient double, std_err double, "
                                                           "t_value double, p_value double, vif double")
     beta = fit.coefficients
     pred = F.lit(float(beta[0]))
     for i, c in enumerate(names, 1):
-        pred = pred + F.col(c) * F.lit(float(beta[i]))
+        pred = pred + F.col(f"`{c}`") * F.lit(float(beta[i]))
     scored = marked.select("buyer_id", "is_train", *feats, F.col(TARGET).alias("actual")).select(
         "buyer_id", "is_train", "actual", pred.alias("predicted"))
     err = F.col("actual") - F.col("predicted")

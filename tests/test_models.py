@@ -122,3 +122,21 @@ def test_models_run_on_odd_rows(spark, data_root, folder):
     for job in (MD.univariate_screening, MD.ridge_regression_spend, MD.churn_logistic_model,
                 MD.segment_decision_tree, MD.buyer_kmeans_clusters):
         job(spark, data_dir).collect()
+
+
+def test_ridge_matches_numpy_least_squares(spark, sf001):
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    res = MD.fit_ridge(spark, sf001, lam=0.0, degree=2)
+    coef = res.coefficients.toPandas().set_index("term")
+    assert "orders_90d^2" in coef.index
+    bp = MD._buyers(spark, sf001).where(F.col("spend_90d").isNotNull()).withColumn(
+        "is_train", MD.training_mark(F.col("buyer_id")))
+    train = bp.where("is_train")
+    design = MD.fit_design(train, MD.RIDGE_NUMERIC, MD.RIDGE_CATEGORICAL)
+    design.degree = 2
+    pdf = train.select(*design.columns(), "spend_90d").toPandas()
+    x = np.column_stack([np.ones(len(pdf)), pdf[design.names()].to_numpy(float)])
+    beta = np.linalg.lstsq(x, pdf["spend_90d"].to_numpy(float), rcond=None)[0]
+    assert np.allclose(coef["coefficient"].to_numpy(), beta, rtol=1e-6, atol=1e-6)

@@ -27,6 +27,7 @@ class Tree:
     splits: dict[str, str] = field(default_factory=dict)        # node -> feature split on
     gains: dict[str, float] = field(default_factory=dict)       # node -> information gain (weighted)
     node_sizes: dict[str, int] = field(default_factory=dict)
+    node_counts: dict[str, dict[str, int]] = field(default_factory=dict)  # every node -> class counts
     leaves: dict[str, dict[str, int]] = field(default_factory=dict)  # leaf -> class counts
 
 
@@ -36,17 +37,24 @@ def _entropy(counts: list[int]) -> float:
 
 
 def _step(tree: Tree, node: Column) -> Column:
-    """Node id one level further down for rows at ``node`` (unchanged at leaves)."""
+    """Node id one level further down for rows at ``node``.
+
+    A row stays where it is at a leaf, and also when its value leads to no
+    known child (a value unseen in training): it is then predicted by the
+    majority of the deepest node it reached.
+    """
     if not tree.splits:
         return node
     # Split feature per node as one literal map; the expression size grows
     # with the number of features, not with the number of nodes.
     split_of = F.create_map(*[x for k, v in tree.splits.items() for x in (F.lit(k), F.lit(v))])
+    known = F.create_map(*[x for k in tree.node_counts for x in (F.lit(k), F.lit(True))])
     f = split_of[node]
     value = F.lit(None).cast("string")
     for feat in tree.features:
         value = F.when(f == feat, F.coalesce(F.col(feat), F.lit("∅"))).otherwise(value)
-    return F.when(f.isNotNull(), F.concat(node, F.lit("|"), f, F.lit("="), value)).otherwise(node)
+    child = F.concat(node, F.lit("|"), f, F.lit("="), value)
+    return F.when(f.isNotNull() & F.coalesce(known[child], F.lit(False)), child).otherwise(node)
 
 
 def assign_nodes(df: DataFrame, tree: Tree, depth: int, out: str = "node") -> DataFrame:
@@ -80,6 +88,7 @@ def grow(df: DataFrame, target: str, features: list[str], max_depth: int = 4, mi
                 if r["node"] in frontier:
                     per_node[r["node"]][r["y"]] = r["count"]
             tree.leaves.update(per_node)
+            tree.node_counts.update(per_node)
             tree.node_sizes.update({n: sum(c.values()) for n, c in per_node.items()})
             break
         long = rows.where(F.col("node").isin(*frontier)).select(
@@ -99,6 +108,7 @@ def grow(df: DataFrame, target: str, features: list[str], max_depth: int = 4, mi
             counts = per_node[n]
             total = sum(counts.values())
             tree.node_sizes[n] = total
+            tree.node_counts[n] = counts
             if len(counts) < 2 or total < min_size:
                 tree.leaves[n] = counts
                 continue
@@ -125,10 +135,11 @@ def grow(df: DataFrame, target: str, features: list[str], max_depth: int = 4, mi
             _, f, gain, parts = best
             tree.splits[n] = f
             tree.gains[n] = gain * total
-            for v in parts:
+            for v, child_counts in parts.items():
                 child = f"{n}|{f}={v}"
                 new_frontier.add(child)
                 used[child] = used[n] | {f}
+                tree.node_counts[child] = dict(child_counts)
         frontier = new_frontier
         if not frontier:
             break

@@ -277,14 +277,16 @@ def fit_segment_tree(spark: SparkSession, data_dir: str, max_depth: int = 4) ->
     feats_df, feats = tree_features(_buyers(spark, data_dir))
     feats_df = feats_df.cache()
     tree = TR.grow(feats_df, "segment", feats, max_depth=max_depth)
-    leaf_rows = []
-    for leaf, counts in tree.leaves.items():
+    node_rows = []
+    for node, counts in tree.node_counts.items():
         pred, purity = TR.majority(counts)
-        leaf_rows.append((leaf, pred, purity, sum(counts.values())))
-    leaves = spark.createDataFrame(leaf_rows, "leaf string, predicted_segment string, leaf_purity double, size bigint")
+        node_rows.append((node, pred, purity, sum(counts.values())))
+    nodes = spark.createDataFrame(node_rows, "leaf string, predicted_segment string, leaf_purity double, size bigint")
+    leaves = nodes.where(F.col("leaf").isin(*tree.leaves)) if tree.leaves else nodes
     depth = max((leaf.count("|") for leaf in tree.leaves), default=0)
     assigned = TR.assign_nodes(feats_df, tree, depth, "leaf").select("buyer_id", "segment", "leaf")
-    predictions = assigned.join(F.broadcast(leaves.drop("size")), "leaf", "left")
+    # Every tree node has a prediction, so rows stopped early (unseen values) are predicted too.
+    predictions = assigned.join(F.broadcast(nodes.drop("size")), "leaf", "left")
     total_gain = sum(tree.gains.values()) or 1.0
     by_feature: dict[str, float] = {}
     for node, f in tree.splits.items():

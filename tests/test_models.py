@@ -140,3 +140,15 @@ def test_ridge_matches_numpy_least_squares(spark, sf001):
     x = np.column_stack([np.ones(len(pdf)), pdf[design.names()].to_numpy(float)])
     beta = np.linalg.lstsq(x, pdf["spend_90d"].to_numpy(float), rcond=None)[0]
     assert np.allclose(coef["coefficient"].to_numpy(), beta, rtol=1e-6, atol=1e-6)
+
+
+def test_tree_predicts_unseen_values_from_the_deepest_node(spark):
+    from sparkmart.operators import trees as TR
+
+    # Made-up training rows: colour decides the class; a new colour appears only at prediction time.
+    train = spark.createDataFrame([("red", "a")] * 5 + [("blue", "b")] * 5, "colour string, y string")
+    tree = TR.grow(train, "y", ["colour"], max_depth=2)
+    assert tree.splits == {"root": "colour"}
+    new = spark.createDataFrame([("red",), ("green",)], "colour string")
+    nodes = {r["node"] for r in TR.assign_nodes(new, tree, 2).collect()}
+    assert nodes == {"root|colour=red", "root"}

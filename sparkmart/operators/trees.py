@@ -37,24 +37,17 @@ def _entropy(counts: list[int]) -> float:
 
 
 def _step(tree: Tree, node: Column) -> Column:
-    """Node id one level further down for rows at ``node``.
-
-    A row stays where it is at a leaf, and also when its value leads to no
-    known child (a value unseen in training): it is then predicted by the
-    majority of the deepest node it reached.
-    """
+    """Node id one level further down for rows at ``node`` (unchanged at leaves)."""
     if not tree.splits:
         return node
     # Split feature per node as one literal map; the expression size grows
     # with the number of features, not with the number of nodes.
     split_of = F.create_map(*[x for k, v in tree.splits.items() for x in (F.lit(k), F.lit(v))])
-    known = F.create_map(*[x for k in tree.node_counts for x in (F.lit(k), F.lit(True))])
     f = split_of[node]
     value = F.lit(None).cast("string")
     for feat in tree.features:
         value = F.when(f == feat, F.coalesce(F.col(feat), F.lit("∅"))).otherwise(value)
-    child = F.concat(node, F.lit("|"), f, F.lit("="), value)
-    return F.when(f.isNotNull() & F.coalesce(known[child], F.lit(False)), child).otherwise(node)
+    return F.when(f.isNotNull(), F.concat(node, F.lit("|"), f, F.lit("="), value)).otherwise(node)
 
 
 def assign_nodes(df: DataFrame, tree: Tree, depth: int, out: str = "node") -> DataFrame:
@@ -69,6 +62,25 @@ def assign_nodes(df: DataFrame, tree: Tree, depth: int, out: str = "node") -> Da
     return df
 
 
+def predict_nodes(df: DataFrame, tree: Tree, depth: int, out: str = "node") -> DataFrame:
+    """Like :func:`assign_nodes`, for new rows: a value unseen in training stops the row at
+    the deepest node it reached, whose majority then predicts it.
+
+    The path prefixes of each row are matched against the table of known
+    nodes (bounded by the tree size) with an equi-join; no per-row search
+    over the node list.
+    """
+    spark = df.sparkSession
+    assigned = assign_nodes(df, tree, depth, out).withColumn("_row", F.monotonically_increasing_id())
+    known = spark.createDataFrame([(n,) for n in tree.node_counts] or [(ROOT,)], "_node string")
+    parts = F.split(F.col(out), "[|]")
+    prefixes = assigned.select("_row", F.posexplode(F.transform(
+        F.sequence(F.lit(1), F.size(parts)), lambda k: F.array_join(F.slice(parts, 1, k), "|"))).alias("_len", "_node"))
+    best = prefixes.join(known, "_node").groupBy("_row").agg(F.max(F.struct("_len", "_node")).alias("_b"))
+    return assigned.join(best, "_row", "left").withColumn(out, F.coalesce(F.col("_b._node"), F.lit(ROOT))).drop(
+        "_row", "_b")
+
+
 def grow(df: DataFrame, target: str, features: list[str], max_depth: int = 4, min_size: int = 2) -> Tree:
     """Grow a multiway tree by gain ratio.  ``df`` holds string features and the target.
 

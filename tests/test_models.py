@@ -150,5 +150,5 @@ def test_tree_predicts_unseen_values_from_the_deepest_node(spark):
     tree = TR.grow(train, "y", ["colour"], max_depth=2)
     assert tree.splits == {"root": "colour"}
     new = spark.createDataFrame([("red",), ("green",)], "colour string")
-    nodes = {r["node"] for r in TR.assign_nodes(new, tree, 2).collect()}
+    nodes = {r["node"] for r in TR.predict_nodes(new, tree, 2).collect()}
     assert nodes == {"root|colour=red", "root"}

@@ -75,7 +75,7 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder with its declared schema.
 
-    Tables without a declared schema (shared reference tables) are read with
+    Tables without a declared schema (other shared tables) are read with
     the schema stored in the Parquet footer.
     """
     reader = spark.read

@@ -29,12 +29,12 @@ def cur(metric: str) -> Column:
 
 # Rule id, title, severity, match strength, first recommendation.
 RULE_INFO = (
-    ("gmv_drop_conversion", "R1", "转化承接异常", "high", None, "优先检查转化链路，不要只追加流量。"),
-    ("traffic_up_sales_flat", "R2", "低质量流量", "medium", 0.8, "拆分新增流量来源，暂停低转化来源扩量。"),
-    ("ad_efficiency_drop", "R3", "推广效率恶化", "high", 0.9, "暂停扩大低 ROAS 计划预算，优先复盘素材和关键词。"),
-    ("refund_risk", "R5", "退款风险", "high", 0.85, "优先排查退款金额最高的商品和退款原因。"),
-    ("ctr_drop", "R7", "点击问题", "medium", 0.7, "优化曝光承接素材，先提升点击率再扩量。"),
-    ("checkout_drop", "R8", "加购到支付流失", "medium", 0.75, "检查加购后的支付阻力，优先处理库存和优惠问题。"),
+    ("gmv_drop_conversion", "R1", "Same visitors, fewer sales", "high", None, "Compare product pages and prices with last week before buying more traffic."),
+    ("traffic_up_sales_flat", "R2", "New visitors do not buy", "medium", 0.8, "Find the sources behind the extra visitors and stop paying for those that bring no orders."),
+    ("ad_efficiency_drop", "R3", "Advertising earns less per yuan", "high", 0.9, "Freeze budgets of the campaigns with the lowest return and review whom they reach."),
+    ("refund_risk", "R5", "Refunds are high", "high", 0.85, "Read the refund reasons of the products that cost most in refunds."),
+    ("ctr_drop", "R7", "Fewer viewers click", "medium", 0.7, "Test new titles and pictures on the products shown most."),
+    ("checkout_drop", "R8", "Carts are left unpaid", "medium", 0.75, "Try a purchase yourself: look for missing stock, shipping costs and coupons that fail."),
 )
 RULE_NAMES = tuple(r[0] for r in RULE_INFO)
 

@@ -67,7 +67,7 @@ def category_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     total = F.sum("gmv").over(Window.partitionBy())
     return agg.select(
         F.row_number().over(w).alias("rank"), "category", "gmv", cum.alias("cumulative"),
-        F.round(cum / total * 100, 2).alias("cumulative_pct"),
+        F.round(safe_div(cum, total) * 100, 2).alias("cumulative_pct"),
     )
 
 
@@ -182,7 +182,7 @@ def category_channel_marimekko(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = eff.groupBy("category", channel_key("channel").alias("channel")).agg(F.sum("payment_amount").alias("value"))
     cats = pairs.groupBy("category").agg(F.sum("value").alias("cat_gmv"))
     w = Window.orderBy(F.col("cat_gmv").desc(), F.col("category"))
-    width = F.col("cat_gmv") / F.sum("cat_gmv").over(Window.partitionBy())
+    width = safe_div(F.col("cat_gmv"), F.sum("cat_gmv").over(Window.partitionBy()))
     cats = cats.withColumn("width", width).withColumn(
         "left", F.coalesce(F.sum("width").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)))
     cats = cats.withColumn("centre", F.col("left") + F.col("width") / 2)

@@ -67,7 +67,7 @@ WITH latest AS (
 )
 SELECT coalesce(p.category, 'unknown') AS category, lower(trim(l.channel)) AS channel,
        count(*) AS orders,
-       sum(CASE WHEN trim(l.payment_amount) RLIKE '^-?[0-9]+(\\.[0-9]+)?$'
+       sum(CASE WHEN trim(l.payment_amount) RLIKE '^-?[0-9]+([.][0-9]+)?$'
                 THEN CAST(trim(l.payment_amount) AS DOUBLE) ELSE 0 END) AS gmv
 FROM latest LEFT JOIN products p ON trim(l.product_id) = p.product_id
 WHERE trim(l.order_status) IN ('paid', 'completed', 'shipped', '已支付', '已发货', '已完成', '交易成功')

@@ -17,5 +17,6 @@ def export_csv(df: DataFrame, path: str, limit: int = 1_000_000) -> int:
     """
     capped = df.limit(limit)
     cols = [F.col(f"`{c}`").cast("string").alias((BOM + c) if i == 0 else c) for i, c in enumerate(df.columns)]
-    capped.select(*cols).coalesce(1).write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
+    unchanged = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+    capped.select(*cols).coalesce(1).write.mode("overwrite").options(header=True, encoding="UTF-8", **unchanged).csv(path)
     return capped.count()

@@ -101,8 +101,8 @@ def fold(tokens: list[str], widest: int = 6) -> list[str]:
     out: list[str] = []
     for token in tokens:
         out.append(token)
-        for size in range(1, min(widest, len(out) // 2) + 1):
-            last, before = out[-size:], out[-2 * size: -size]
+        for size in range(1, min(widest, len(out) - 1) + 1):
+            last, before = out[-size:], out[-2 * size: -size] if 2 * size <= len(out) else []
             if last == before:
                 del out[-size:]
                 if size > 1 or not out[-1].endswith(")+"):

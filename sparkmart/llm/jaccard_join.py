@@ -98,19 +98,19 @@ def _tree(sets: list[np.ndarray]) -> _Node:
     return level[0]
 
 
-def tree_links(sets: list[np.ndarray], percent: int, parent: list[int]) -> list[tuple[int, int]]:
-    """Links that join sets of different groups, by dual traversal of a signature tree.
+def _root(parent: list[int], i: int) -> int:
+    while parent[i] != i:
+        parent[i] = parent[parent[i]]
+        i = parent[i]
+    return i
+
+
+def tree_links(sets: list[np.ndarray], percent: int, parent: list[int]) -> None:
+    """Join the groups of sets that link, by dual traversal of a signature tree.
 
     ``parent`` is a union-find forest over the sets; pairs already in one group
     are not compared.  A pair links when 100 * overlap >= percent * union.
     """
-    def find(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
-        return i
-
-    found = []
     root = _tree(sets)
     todo = [(root, root)]
     while todo:
@@ -128,12 +128,10 @@ def tree_links(sets: list[np.ndarray], percent: int, parent: list[int]) -> list[
                 todo.extend((a, y) for a in x.parts)
         elif y.parts:
             todo.extend((x, b) for b in y.parts)
-        elif (a := find(x.at)) != (b := find(y.at)):
+        elif (a := _root(parent, x.at)) != (b := _root(parent, y.at)):
             overlap = len(np.intersect1d(sets[x.at], sets[y.at], assume_unique=True))
             if 100 * overlap >= percent * (x.low + y.low - overlap):
                 parent[a] = b
-                found.append((x.at, y.at))
-    return found
 
 
 def _searcher(width: int, percent: int):
@@ -142,9 +140,10 @@ def _searcher(width: int, percent: int):
         sets = [tokens for _, tokens in shingle_sets(texts, width)]
         first: dict[int, int] = {}
         parent = [first.setdefault(c, i) for i, c in enumerate(block["component"])]
-        ids = block["doc_id"].to_numpy()
-        links = tree_links(sets, percent, parent)
-        return pd.DataFrame({"a": [ids[i] for i, _ in links], "b": [ids[j] for _, j in links]}, dtype="int64")
+        tree_links(sets, percent, parent)
+        rows = pd.DataFrame({"a": block["doc_id"], "group": [_root(parent, i) for i in range(len(parent))]})
+        rows["b"] = rows.groupby("group")["a"].transform("min")
+        return rows.loc[rows["a"] != rows["b"], ["a", "b"]]  # links of a group all lead to its smallest document
 
     return search
 

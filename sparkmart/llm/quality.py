@@ -148,8 +148,9 @@ def fit_scorer(rows: list[np.ndarray], targets: np.ndarray, size: int, rounds: i
     at = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     slots = np.concatenate(rows)
     chosen = np.zeros(0, dtype=np.int64)
-    x, fitted = np.ones((len(rows), 1)), np.zeros(1)  # the bias comes first
-    p = np.full(len(rows), targets.mean())
+    share = np.clip(targets.mean(), 0.001, 0.999)
+    x, fitted = np.ones((len(rows), 1)), np.log([share / (1 - share)])  # the bias comes first
+    p = np.full(len(rows), share)
     for _ in range(rounds):
         off = np.bincount(slots, weights=(targets - p)[at], minlength=size)
         signal = np.abs(off) / np.sqrt(np.bincount(slots, weights=(p * (1 - p))[at], minlength=size) + 1)

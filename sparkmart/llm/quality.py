@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.llm.tables import load
-from sparkmart.llm.words import Words, words_of
+from sparkmart.llm.words import Words, distinct, words_of
 
 SAMPLE = 12_000
 SLOTS = 1 << 18
@@ -88,7 +88,7 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots, shares = [], []
         for w in words_of(batch.column(1)):
             rows, found = _slots(w)
-            pairs = np.unique(rows * SLOTS + found)
+            pairs = distinct(rows * SLOTS + found)
             cuts = np.searchsorted(pairs, np.arange(w.rows + 1) * SLOTS)
             slots += [(pairs[a:b] % SLOTS).astype(np.int32) for a, b in zip(cuts, cuts[1:])]
             shares.extend(shapes_of(w))
@@ -171,6 +171,8 @@ def fit_scorer(rows: list[np.ndarray], targets: np.ndarray, size: int, rounds: i
             slope = x.T @ (p - targets) + penalty * fitted
             step = np.linalg.solve((x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(penalty), slope)
             fitted = fitted - step * min(1, 3 / max(np.abs(step).max(), 1e-9))
+            if np.abs(step).max() < 0.01:
+                break
         p = 1 / (1 + np.exp(-np.clip(x @ fitted, -30, 30)))
     weights = np.zeros(size + 1)
     weights[chosen], weights[-1] = fitted[1:], fitted[0]
@@ -186,7 +188,7 @@ def _judge(weights: np.ndarray):
             for w in words_of(batch.column(1)):
                 rows, slots = _slots(w)
                 active = words[slots] != 0
-                pairs = np.unique(rows[active] * SLOTS + slots[active])
+                pairs = distinct(rows[active] * SLOTS + slots[active])
                 sums[w.first_row: w.first_row + w.rows] += (
                     np.bincount(pairs // SLOTS, weights=words[pairs % SLOTS], minlength=w.rows) + _shape_slots(shapes_of(w)) @ shapes)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(1 / (1 + np.exp(-np.clip(sums, -50, 50))))], names=["doc_id", "bad"])

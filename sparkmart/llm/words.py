@@ -2,7 +2,7 @@
 
 A word is a maximal run of characters other than space, tab, line feed,
 vertical tab, form feed and carriage return; A-Z count as a-z.  Texts are taken
-in slices of about a megabyte, so memory does not grow with the batch.  A text
+in slices of about 256 KB, so memory stays small and close to the processor.  A text
 longer than a slice is a slice by itself.
 """
 
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _PRIME = 0x9E3779B97F4A7C15 | 1
 _CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -51,6 +51,14 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; for hashes, faster than ``np.unique``."""
+    ordered = np.sort(values)
+    first = np.ones(len(ordered), dtype=bool)
+    first[1:] = ordered[1:] != ordered[:-1]
+    return ordered[first]
+
+
 class _Powers:
     """Powers of the hash base and of its inverse modulo 2**64."""
 
@@ -129,7 +137,7 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray
         for r in range(w.rows):
             a, b = bounds[r], bounds[r + 1]
             if b - a >= width:
-                yield w.first_row + r, np.unique(full[a: b - width + 1])
+                yield w.first_row + r, distinct(full[a: b - width + 1])
             elif b > a:
                 short = (w.hash[a:b] * weights[: b - a]).sum(dtype=np.uint64) + np.uint64(b - a)
                 yield w.first_row + r, mix(np.array([short], dtype=np.uint64))

@@ -18,11 +18,12 @@ def _num(c: str) -> Column:
     return F.col(c).try_cast("double")
 
 
-def bar(df: DataFrame, x: str, y: str, n: int = 20) -> DataFrame:
-    """Top n bars by value (numbers coerced, NULLs dropped) and whether values look like ratios (≥ 80 % in [0, 1])."""
+def bar(df: DataFrame, x: str, y: str, n: int | None = None) -> DataFrame:
+    """Bars by value, the top n if given (numbers coerced, NULLs dropped) and whether values look like ratios (≥ 80 % in [0, 1])."""
     rows = df.select(F.col(x).alias("x"), _num(y).alias("y")).where(F.col("y").isNotNull())
     share01 = rows.agg(F.avg(F.when(F.col("y").between(0, 1), 1.0).otherwise(0.0)).alias("s")).first()["s"]
-    top = rows.orderBy(F.col("y").desc(), F.col("x")).limit(n)
+    ranked = rows.orderBy(F.col("y").desc(), F.col("x"))
+    top = ranked if n is None else ranked.limit(n)
     return top.withColumn("is_ratio", F.lit(bool(share01 is not None and share01 >= 0.8)))
 
 
@@ -194,13 +195,14 @@ def network(df: DataFrame, source: str, target: str, y: str | None = None) -> tu
     return edges, nodes
 
 
-def arc(df: DataFrame, source: str, target: str, y: str, top: int = 200, min_value: float | None = None) -> DataFrame:
-    """Arc diagram edges: self loops dropped, optional minimum, strongest ``top`` edges."""
+def arc(df: DataFrame, source: str, target: str, y: str, top: int | None = None, min_value: float | None = None) -> DataFrame:
+    """Arc diagram edges: self loops dropped, optional minimum, the strongest ``top`` edges if given."""
     e = df.select(F.col(source).alias("source"), F.col(target).alias("target"), _num(y).alias("value")).where(
         F.col("source") != F.col("target"))
     if min_value is not None:
         e = e.where(F.col("value") >= min_value)
-    return e.orderBy(F.col("value").desc(), "source", "target").limit(top)
+    ranked = e.orderBy(F.col("value").desc(), "source", "target")
+    return ranked if top is None else ranked.limit(top)
 
 
 def dumbbell(df: DataFrame, label: str, start: str, end: str) -> DataFrame:

@@ -248,7 +248,7 @@ TREE_NUMERIC = ("visits_90d", "orders_90d", "spend_90d", "avg_discount", "days_s
 
 def tree_features(bp: DataFrame) -> tuple[DataFrame, list[str]]:
     """String features for the tree: categorical as is, numeric as quartile labels when > 10 distinct values."""
-    distinct = bp.agg(*[F.approx_count_distinct(c).alias(c) for c in TREE_NUMERIC]).first()
+    distinct = bp.agg(*[F.count_distinct(c).alias(c) for c in TREE_NUMERIC]).first()
     quartile_cols = [c for c in TREE_NUMERIC if (distinct[c] or 0) > 10]
     edges = bp.agg(*[F.percentile(F.col(c).cast("double"), [0.25, 0.5, 0.75]).alias(c) for c in quartile_cols]).first() \
         if quartile_cols else {}

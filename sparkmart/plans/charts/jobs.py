@@ -8,8 +8,8 @@ rows, so no window ever pulls a large table into one task.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -233,47 +233,33 @@ GRID_POINTS = 300
 def spend_density_curves(spark: SparkSession, data_dir: str, points: int = GRID_POINTS) -> DataFrame:
     """Gaussian kernel density of 90-day spend per member level on a 300-point grid.
 
-    The raw values are first reduced to a fine histogram per level (a
-    grouped count, combined map-side); the kernel sum then runs per level
-    over the histogram bins with numpy.  The bin width is chosen from the
-    bandwidth (at most 1/40 of it), which keeps the density error far
-    below 1 % of the peak whatever the number of buyers.  Levels whose
-    values are all equal have no bandwidth; their densities are NULL.
+    Values are first counted in bins of 1/40 bandwidth, which keeps the error
+    far below 1 % of the peak.  Every bin then adds its kernel to the grid
+    points within nine bandwidths.  Levels whose values are all equal have no
+    bandwidth; their densities are NULL.
     """
-    spend = _spend(spark, data_dir)
+    spend = _spend(spark, data_dir).where(F.col("member_level").isNotNull())
     stats = spend.groupBy("member_level").agg(
         F.count(F.lit(1)).alias("n"), F.min("spend_90d").alias("lo"), F.max("spend_90d").alias("hi"),
         F.stddev_samp("spend_90d").alias("sd"),
     ).where(F.col("n") >= 2)
-    h = F.col("sd") * F.pow(F.col("n"), -0.2)
-    per_bin = F.try_divide(F.col("hi") - F.col("lo"), F.col("h") / 40)
-    stats = stats.withColumn("h", h).withColumn(
-        "bins", F.least(F.lit(200000), F.greatest(F.lit(2000), F.coalesce(F.ceil(per_bin), F.lit(1)))))
-    width = (F.col("hi") - F.col("lo")) / F.col("bins")
-    binned = spend.join(F.broadcast(stats), "member_level").withColumn(
-        "b", F.when(width > 0, F.least(F.floor((F.col("spend_90d") - F.col("lo")) / width), F.col("bins") - 1))
-        .otherwise(F.lit(0)))
-    hist = binned.groupBy("member_level", "n", "lo", "hi", "h", "bins", "b").agg(F.count(F.lit(1)).alias("c"))
-
-    def kde(pdf: pd.DataFrame) -> pd.DataFrame:
-        lo, hi, n, h, bins = (float(pdf["lo"].iloc[0]), float(pdf["hi"].iloc[0]), float(pdf["n"].iloc[0]),
-                              float(pdf["h"].iloc[0]), float(pdf["bins"].iloc[0]))
-        pad = (hi - lo) * 0.05
-        grid = np.linspace(lo - pad, hi + pad, points)
-        w = (hi - lo) / bins if hi > lo else 0.0
-        centres = lo + (pdf["b"].to_numpy(dtype=float) + 0.5) * w if w > 0 else np.full(len(pdf), lo)
-        counts = pdf["c"].to_numpy(dtype=float)
-        if not h or not np.isfinite(h) or h <= 0:
-            # A constant level has no spread: the density is undefined (NULL).
-            dens = pd.array([None] * points, dtype="Float64")
-        else:
-            z = (grid[:, None] - centres[None, :]) / h
-            dens = (np.exp(-0.5 * z * z) @ counts) / (n * h * np.sqrt(2 * np.pi))
-        return pd.DataFrame({"member_level": pdf["member_level"].iloc[0], "point": np.arange(points, dtype=np.int32),
-                             "x": grid, "density": dens})
-
-    return hist.groupBy("member_level").applyInPandas(
-        kde, "member_level string, point int, x double, density double")
+    stats = stats.select("member_level", "n", "lo", (F.col("sd") * F.pow(F.col("n"), -0.2)).alias("h"),
+                         (F.col("lo") - (F.col("hi") - F.col("lo")) * 0.05).alias("start"),
+                         ((F.col("hi") - F.col("lo")) * 1.1 / (points - 1)).alias("step"))
+    bins = (spend.join(stats.where("h > 0"), "member_level")
+            .groupBy("member_level", "lo", "h", "start", "step", F.floor((F.col("spend_90d") - F.col("lo")) / (F.col("h") / 40)).alias("bin"))
+            .agg(F.count(F.lit(1)).alias("count"))
+            .withColumn("centre", F.col("lo") + (F.col("bin") + 0.5) * F.col("h") / 40))
+    nearest = F.ceil((F.col("centre") - 9 * F.col("h") - F.col("start")) / F.col("step"))
+    farthest = F.floor((F.col("centre") + 9 * F.col("h") - F.col("start")) / F.col("step"))
+    first, last = F.greatest(F.lit(0), nearest), F.least(F.lit(points - 1), farthest)
+    distance = (F.col("start") + F.col("point") * F.col("step") - F.col("centre")) / F.col("h")
+    kernels = (bins.withColumn("point", F.explode(F.when(first <= last, F.sequence(first, last))))
+               .groupBy("member_level", "point").agg(F.sum(F.col("count") * F.exp(-0.5 * distance * distance)).alias("mass")))
+    grid = stats.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))).join(kernels, ["member_level", "point"], "left")
+    density = F.when(F.col("h") > 0, F.coalesce("mass", F.lit(0.0)) / (F.col("n") * F.col("h") * math.sqrt(2 * math.pi)))
+    return grid.select("member_level", F.col("point").cast("int").alias("point"),
+                       (F.col("start") + F.col("point") * F.col("step")).alias("x"), density.alias("density"))
 
 
 def visits_spend_scatter(spark: SparkSession, data_dir: str) -> DataFrame:

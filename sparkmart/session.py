@@ -7,8 +7,8 @@ setting every lineage-cutting job depends on: ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -35,14 +35,16 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "spark
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
-    Read from ``spark.checkpoint.dir``.  When the session has none (a local
-    run), a fresh folder under the system temp directory is created and set,
-    so local runs behave like cluster runs.
+    Read from ``spark.checkpoint.dir``.  A local session without one gets a
+    fresh folder under the system temp directory; on a cluster, executors
+    could not share that, so the setting is required there.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="sparkmart-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
@@ -50,11 +52,5 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the checkpoint folder for a job's own state."""
-    base = checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" in base:
-        return f"{base.rstrip('/')}/{name}-{os.getpid()}-{os.urandom(4).hex()}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+    """A new sub-folder of the checkpoint folder for a job's own state; Spark creates it on the first write."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

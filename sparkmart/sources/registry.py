@@ -40,13 +40,16 @@ def pick_up(spark: SparkSession, files: DataFrame, registry_dir: str, load_dir:
     """Classify the folder's versions against the registry, load new/changed ones, extend the registry.
 
     Returns the classification (file_id, path, hash, status, load).  Loaded
-    versions are appended to ``load_dir`` (content included) when given.
+    versions go to ``load_dir`` (content included) when given, each run's to a
+    folder of the same number as its snapshot.  A run that stops before its
+    snapshot is written is repeated under that number and replaces the folder.
     """
     registry, top = _latest(spark, registry_dir)
     registry = registry.cache()
     status = classify_versions(files, registry).cache()
     if load_dir:
-        files.join(status.where("load").select("file_id"), "file_id", "left_semi").write.mode("append").parquet(load_dir)
+        files.join(status.where("load").select("file_id"), "file_id", "left_semi").write.mode("overwrite").parquet(
+            f"{load_dir.rstrip('/')}/snapshot={top + 1}")
     seen_now = status.join(files.select("file_id", "modified_at"), "file_id").select(
         "file_id", "path", "modified_at", "hash")
     merged = registry.unionByName(seen_now).dropDuplicates(["file_id"])

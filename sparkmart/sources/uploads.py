@@ -185,7 +185,13 @@ _RECORD = T.ArrayType(T.StructType([
 
 @F.pandas_udf(_RECORD)
 def _json_records_udf(content: pd.Series) -> pd.Series:
-    return content.map(lambda t: [{"record_index": i, "field": f, "value": v} for i, f, v in json_records(t)])
+    def records(text: str | None) -> list[dict] | None:
+        try:
+            return [{"record_index": i, "field": f, "value": v} for i, f, v in json_records(text or "")]
+        except (ValueError, RecursionError):
+            return None
+
+    return content.map(records)
 
 
 def json_flatten(files: DataFrame) -> DataFrame:
@@ -193,12 +199,18 @@ def json_flatten(files: DataFrame) -> DataFrame:
 
     Records are the document itself when it is a list, else the first member
     holding a non-empty list, else the object as one record.  Nested objects
-    become ``parent.child`` fields; lists stay compact JSON text.
+    become ``parent.child`` fields; lists stay compact JSON text.  Files that
+    are no JSON give no rows; :func:`unreadable_json` lists them.
     """
     js = files.where(F.col("path").endswith(".json"))
     return js.select("file_id", F.inline(_json_records_udf("content")))
 
 
+def unreadable_json(files: DataFrame) -> DataFrame:
+    """(file_id, path) of the JSON files whose content is no JSON."""
+    return files.where(F.col("path").endswith(".json")).where(_json_records_udf("content").isNull()).select("file_id", "path")
+
+
 # --------------------------------------------------------------------------- wide sheets
 
 def _is_day(c: Column) -> Column:
@@ -217,7 +229,7 @@ def wide_sheets(files: DataFrame) -> DataFrame:
     first = _cells(F.element_at("lines", 1))
     ncols = F.size(first)
     blank_share = F.size(F.filter(first, lambda c: F.trim(c) == "")) / ncols
-    rest = F.filter(F.slice("lines", 2, 1000000), lambda line: F.trim(line) != "")
+    rest = F.filter(F.slice("lines", F.lit(2), F.size("lines")), lambda line: F.trim(line) != "")
     first_cells = F.transform(rest, lambda line: F.element_at(_cells(line), 1))
     text_share = F.size(F.filter(first_cells, lambda c: (F.trim(c) != "") & ~F.trim(c).rlike(r"^-?[0-9.]+$"))) / \
         F.greatest(F.size(first_cells), F.lit(1))
@@ -227,7 +239,7 @@ def wide_sheets(files: DataFrame) -> DataFrame:
     dated = rows.where(F.size(F.filter("cells", _is_day)) >= 3)
     head = dated.groupBy("file_id").agg(F.min(F.struct("i", "cells")).alias("h"))
     body = rows.join(head, "file_id").where(F.col("i") > F.col("h.i"))
-    numeric_share = F.size(F.filter(F.slice("cells", 2, 1000000), lambda c: F.trim(c).rlike(r"^-?[0-9]+(\.[0-9]+)?$"))) \
+    numeric_share = F.size(F.filter(F.slice("cells", F.lit(2), F.size("cells")), lambda c: F.trim(c).rlike(r"^-?[0-9]+(\.[0-9]+)?$"))) \
         / F.greatest(F.size("cells") - 1, F.lit(1))
     body = body.where(numeric_share > 0.3)
     pairs = F.arrays_zip(F.col("h.cells").alias("p"), F.col("cells").alias("v"))

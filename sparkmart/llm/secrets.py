@@ -1,8 +1,8 @@
 """Secrets in texts: credential assignments, access keys, hexadecimal keys and strong passwords.
 
-Three patterns find the usual shapes.  Values that stand in a wider credential
-context (``pwd``, ``passphrase``, ``auth`` and the like) are judged by what it
-would cost to guess them: the cheapest way to cut the value into common words,
+Three patterns find the usual shapes.  Whole values that stand in any credential
+context (``password``, ``db_token``, ``pwd``, ``auth`` and the like), symbols
+included, are judged by what it would cost to guess them: the cheapest way to cut the value into common words,
 dates, repeats, keyboard walks and brute-force spans, as password crackers do.
 Values that cost ``STRONG`` powers of ten or more guesses count as secrets.
 """
@@ -31,9 +31,10 @@ _ASSIGN_WORDS = ("passw", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CONTEXT = re.compile(
-    r"""(?<![A-Za-z])(pwd|pass|passphrase|passcode|credentials?|auth|bearer|private_?key|access_?key|login)["']?\x20*[:=]\x20*["']?([^\s"'<>]{6,64})""",
+    r"""(?:password|passwd|secret|token|api_?key|(?<![A-Za-z])(?:pwd|pass|passphrase|passcode|credentials?|auth|bearer|private_?key|access_?key|login))"""
+    r"""["']?\x20*[:=]\x20*(?:"([^\s"]{6,})"|'([^\s']{6,})'|["']?([^\s"'<>]{6,}))""",
     re.IGNORECASE | re.ASCII)
-_CONTEXT_WORDS = ("pwd", "pass", "credential", "auth", "bearer", "private", "access", "login")
+_CONTEXT_WORDS = (*_ASSIGN_WORDS, "pwd", "pass", "credential", "auth", "bearer", "private", "access", "login")
 
 #: Words that guessers try first, most frequent first.
 COMMON_WORDS = (
@@ -50,6 +51,14 @@ _DATE = re.compile(r"(?:19|20)\d\d([-/._]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3
 _PLAIN = str.maketrans("@4301$57", "aaeoisst")
 
 
+def _runs(flags: list[bool]) -> list[int]:
+    """How many flags in a row are set from each position on, the end included."""
+    out = [0] * (len(flags) + 1)
+    for i in range(len(flags) - 1, -1, -1):
+        out[i] = out[i + 1] + 1 if flags[i] else 0
+    return out
+
+
 def guess_cost(value: str, ranks: dict[str, int] | None = None) -> float:
     """Powers of ten of guesses that ``value`` costs, by its cheapest segmentation.
 
@@ -63,6 +72,8 @@ def guess_cost(value: str, ranks: dict[str, int] | None = None) -> float:
                          + 26 * any(c.isupper() for c in value) + 33 * any(not c.isalnum() for c in value) or 10)
     n, longest = len(value), max(map(len, ranks), default=0)
     spans: dict[int, list[tuple[int, float]]] = {}
+    walks = _runs([low[i: i + 2] in _STEPS for i in range(n - 1)])
+    repeats = {size: _runs([value[i] == value[i + size] for i in range(n - size)]) for size in range(1, min(8, n // 2) + 1)}
     for m in (m for at in range(n) if (m := _DATE.match(value, at))):
         spans.setdefault(m.start(), []).append((m.end(), math.log10(365 * 120 if len(m[0]) > 4 else 120)))
     for at in range(n):
@@ -72,15 +83,11 @@ def guess_cost(value: str, ranks: dict[str, int] | None = None) -> float:
             if rank:
                 changed = (value[at:end] != word) + (word not in ranks)
                 spans.setdefault(at, []).append((end, math.log10(rank + 1) + changed * math.log10(2)))
-        end = at + 1
-        while end < n and low[end - 1: end + 1] in _STEPS:
-            end += 1
+        end = at + 1 + walks[at]
         if end - at >= 3:
             spans.setdefault(at, []).append((end, math.log10(47 * 2 * (end - at))))
         for size in range(1, min(8, (n - at) // 2) + 1):
-            times = 1
-            while value.startswith(value[at: at + size], at + times * size):
-                times += 1
+            times = 1 + repeats[size][at] // size
             if times * size >= 3 and times > 1:
                 spans.setdefault(at, []).append((at + times * size, size * letters + math.log10(times)))
     best = [0.0] + [math.inf] * n
@@ -110,13 +117,14 @@ def secret_spans(text: str, may_hold_hex: bool = True) -> list[tuple[int, int, i
     low = text.lower()
     found = []
     if any(w in low for w in _ASSIGN_WORDS):
-        found += [(m.start(), 0, m.end(), guess_cost(m[2][:64])) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
+        found += [(m.start(), 0, m.end(), guess_cost(m[2])) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     if "AKIA" in text:
         found += [(m.start(), 1, m.end(), 0.0) for m in _ACCESS.finditer(text)]
     if may_hold_hex:
         found += [(m.start(), 2, m.end(), 0.0) for m in _HEX.finditer(text)]
     if any(w in low for w in _CONTEXT_WORDS):
-        found += [(m.start(2), 3, m.end(2), cost) for m in _CONTEXT.finditer(text) if (cost := guess_cost(m[2])) >= STRONG]
+        found += [(m.start(m.lastindex), 3, m.end(m.lastindex), cost) for m in _CONTEXT.finditer(text)
+                  if (cost := guess_cost(m[m.lastindex])) >= STRONG]
     return sorted(found)
 
 

@@ -35,6 +35,8 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 INLINE = frozenset("a abbr b bdi bdo big cite code data dfn em font i img kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 CONTAINERS = frozenset("html body div section article main table tbody tr td center".split())
 OUTSIDE = frozenset("head nav footer aside form button select dialog menu".split())
+HEAD = frozenset("html head base link meta".split())  # elements that leave a head open; titles, scripts and the like are passed over whole
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 OUTSIDE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
     "cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices popup promo related replies share sharing "
@@ -46,12 +48,30 @@ class Text(NamedTuple):
     text: str
 
 
+def _named_outside(tag: str, named: list[tuple[str, str]]) -> bool:
+    """Whether the class, role or id of a block says that it stands outside the article.
+
+    Headings, inline elements and single paragraphs or items often have an id
+    made from a title, which says nothing; sections too, so all words of theirs
+    must be known.
+    """
+    if tag in INLINE or tag in HEADINGS or tag in ("html", "body", "article", "main"):
+        return False
+    for kind, value in named:
+        words = {w.lower() for w in _WORD.findall(value)}
+        if kind != "id" or tag in CONTAINERS - {"section"} or tag in ("ul", "ol", "dl"):
+            if words & OUTSIDE_WORDS:
+                return True
+        elif tag == "section" and words and words <= OUTSIDE_WORDS:
+            return True
+    return False
+
+
 def _label(tag: str, attributes: str) -> tuple[str, bool]:
     """Name of an element by tag and classes, and whether it stands outside the article."""
     named = [(m[1].lower(), m[2] or m[3] or m[4] or "") for m in _NAMES.finditer(attributes)] if "=" in attributes else []
-    words = {w.lower() for _, value in named for w in _WORD.findall(value)}
     classes = sorted({w for kind, value in named if kind == "class" for w in value.split() if not re.search(r"\d", w)})
-    return ".".join([tag, *classes]), tag in OUTSIDE or (bool(words & OUTSIDE_WORDS) and tag not in ("html", "body", "article", "main"))
+    return ".".join([tag, *classes]), tag in OUTSIDE or _named_outside(tag, named)
 
 
 def read_page(page: str) -> tuple[list[str], list[Text]]:
@@ -61,6 +81,8 @@ def read_page(page: str) -> tuple[list[str], list[Text]]:
     texts: list[Text] = []
     for m in _TOKEN.finditer(page):
         tag, content = (m[3] or "").lower(), m[5]
+        if stack and stack[-1][0] == "head" and (content.strip() if content is not None else tag and not m[2] and tag not in HEAD):
+            stack.pop()  # the first thing that belongs to the body ends the head, with or without a closing tag
         if content is not None:
             if not (stack and stack[-1][2]):
                 texts.append(Text(tuple(s[1] for s in stack if s[0] in CONTAINERS), html.unescape(content)))

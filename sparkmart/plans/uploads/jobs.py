@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmart.operators.mapping import infer_mapping
+from sparkmart.plans.uploads.orders import standard_orders
 from sparkmart.session import scratch_dir
 from sparkmart.sources import catalog as CAT
 from sparkmart.sources import uploads as U
 from sparkmart.sources.export import export_csv
 from sparkmart.sources.tables import read_table
+from sparkmart.sources.workspace import refresh
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +54,16 @@ def field_mapping_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_mapping(U.csv_long(_files(spark, data_dir)))
 
 
+def uploaded_orders_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard order rows of the newest version of every uploaded order file."""
+    return standard_orders(_files(spark, data_dir))[0]
+
+
+def workspace_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploaded CSV files as one table per path, in a new workspace, and what each holds now."""
+    return refresh(spark, _files(spark, data_dir), scratch_dir(spark, "workspace"))
+
+
 def bounded_preview(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """At most n unchanged rows of order_lines, without counting or loading the table."""
     return CAT.preview(read_table(spark, data_dir, "order_lines"), n)

@@ -105,6 +105,20 @@ def unique_names(names: Column) -> Column:
     ).otherwise(n))
 
 
+def _csv_tables(files: DataFrame) -> DataFrame:
+    """file_id, column names and data lines of every CSV file; lines without any filled cell are left out."""
+    f = csv_files(files).select("file_id", text_lines(F.col("content")).alias("lines")).withColumn("h", header_row(F.col("lines")))
+    names = unique_names(F.transform(_cells(F.element_at("lines", F.col("h") + 1)), clean_name))
+    body = F.slice("lines", F.col("h") + 2, F.greatest(F.size("lines") - F.col("h") - 1, F.lit(0)))
+    kept = F.filter(body, lambda line: F.size(F.filter(_cells(line), lambda c: F.trim(c) != "")) > 0)
+    return f.select("file_id", names.alias("names"), kept.alias("kept"))
+
+
+def csv_shapes(files: DataFrame) -> DataFrame:
+    """file_id, column_names from left to right and row_count of every CSV file."""
+    return _csv_tables(files).select("file_id", F.col("names").alias("column_names"), F.size("kept").cast("long").alias("row_count"))
+
+
 def csv_long(files: DataFrame) -> DataFrame:
     """Every CSV file as long cells: file_id, row_number, column_position, column_name, value.
 
@@ -112,12 +126,7 @@ def csv_long(files: DataFrame) -> DataFrame:
     long rows lose extra cells; rows whose cells are all empty after trimming
     are dropped.  Values are the untrimmed cell text, NULL when empty.
     """
-    f = csv_files(files).select("file_id", text_lines(F.col("content")).alias("lines"))
-    f = f.withColumn("h", header_row(F.col("lines")))
-    f = f.withColumn("names", unique_names(F.transform(_cells(F.element_at("lines", F.col("h") + 1)), clean_name)))
-    body = F.slice("lines", F.col("h") + 2, F.greatest(F.size("lines") - F.col("h") - 1, F.lit(0)))
-    kept = F.filter(body, lambda line: F.size(F.filter(_cells(line), lambda c: F.trim(c) != "")) > 0)
-    rows = f.select("file_id", "names", F.posexplode(kept).alias("r", "line"))
+    rows = _csv_tables(files).select("file_id", "names", F.posexplode("kept").alias("r", "line"))
     k = F.size("names")
     cells = F.transform(F.sequence(F.lit(0), k - 1), lambda j: F.struct(
         (j + 1).alias("column_position"), F.element_at("names", j + 1).alias("column_name"),
@@ -127,11 +136,6 @@ def csv_long(files: DataFrame) -> DataFrame:
                       "column_name", F.when(F.col("v") != "", F.col("v")).alias("value"))
 
 
-def write_file_tables(long: DataFrame, out_dir: str) -> None:
-    """One table per uploaded file: the long cells, partitioned by file_id, replaced on rerun."""
-    long.repartition("file_id").write.mode("overwrite").partitionBy("file_id").parquet(out_dir)
-
-
 # --------------------------------------------------------------------------- JSON
 
 def _json_text(v) -> str | None:

@@ -42,6 +42,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
         ("product_id", _S), ("product_name", _S), ("category", _S), ("sub_category", _S),
         ("brand", _S), ("list_price", _D), ("launch_date", _DT),
     ),
+    "place_points": _schema(("name", _S), ("longitude", _D), ("latitude", _D)),
     "buyer_profiles": _schema(
         ("buyer_id", _S), ("signup_date", _DT), ("city", _S), ("gender", _S), ("age", _D),
         ("member_level", _S), ("visits_90d", _L), ("orders_90d", _L), ("spend_90d", _D),

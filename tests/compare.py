@@ -12,7 +12,7 @@ import pandas as pd
 
 TABLES = (
     "order_lines", "traffic_daily", "ad_daily", "products", "buyer_profiles", "kpi_readings",
-    "kb_docs", "kb_entries", "kb_questions", "upload_files",
+    "kb_docs", "kb_entries", "kb_questions", "upload_files", "place_points",
 )
 
 

@@ -1,6 +1,6 @@
 """k-means for many numbers of clusters at once, and their silhouettes.
 
-Random starts are tried on a sample of the rows.  The best start of every K then
+Random starts are tried on ``STARTS_ON`` of the rows.  The best start of every K then
 runs over all rows, all K in the same pass; a pass returns only sums per cluster.
 
 The silhouette needs mean distances between rows and clusters.  They are
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 SAMPLE = 10_000
 STARTS = 10
+STARTS_ON = 3000  # rows
 ROUNDS = 100
 
 
@@ -114,21 +115,21 @@ def compare_cluster_counts(rows: DataFrame, most: int = 10) -> list[Clustering]:
 
     ``rows`` has ``id`` and ``x``, an array of standardised values without nulls.
     """
-    data = rows.select("x", F.xxhash64("id").alias("mark")).persist()
+    data = rows.select("x", F.xxhash64("id").alias("mark")).repartition("mark").persist()
     most = min(most, data.select("x").distinct().limit(most).count())
     if not most:
         data.unpersist()
         return []
     first = data.orderBy("mark").limit(SAMPLE).toPandas()
     sample, last = np.stack(first["x"]), int(first["mark"].max())
-    models, before = starts(sample, most), None
+    models, before = starts(sample[:STARTS_ON], most), None
     columns = [f"s{i}" for i in range(sample.shape[1])]
     schema = "k int, cluster int, n long, cost double, " + ", ".join(f"{c} double" for c in columns)
     for _ in range(ROUNDS):
         found = data.mapInPandas(_pass(models), schema).groupBy("k", "cluster").agg(*[F.sum(c).alias(c) for c in ("n", "cost", *columns)]).toPandas()
         found = found.sort_values(["k", "cluster"])
         inertia = found.groupby("k")["cost"].sum().to_numpy()
-        if before is not None and np.allclose(inertia, before, rtol=1e-7, atol=1e-9):
+        if before is not None and np.allclose(inertia, before, rtol=1e-6, atol=1e-9):
             break
         before = inertia
         models = [_moved(c, f["n"].to_numpy(), f[columns].to_numpy()) for c, (_, f) in zip(models, found.groupby("k"))]

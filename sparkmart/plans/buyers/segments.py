@@ -34,12 +34,13 @@ class SegmentModel(NamedTuple):
     roc: DataFrame
 
 
-def fit_segments(buyers: DataFrame, strength: float = 0.01) -> SegmentModel:
+def fit_segments(buyers: DataFrame, out_dir: str, strength: float = 0.01) -> SegmentModel:
     """One logistic model over all segments at once, fitted on about 70 % of the buyers.
 
     ``strength`` weighs half the squared coefficients against the mean log loss.
     The other buyers give the confusion counts and the ROC curve of each
-    segment against the rest.
+    segment against the rest.  Scores are written to ``out_dir`` once and read
+    from there.
     """
     spark = buyers.sparkSession
     segments = sorted(r[0] for r in buyers.select("segment").distinct().collect())
@@ -49,10 +50,11 @@ def fit_segments(buyers: DataFrame, strength: float = 0.01) -> SegmentModel:
     label = F.array_position(F.array(*map(F.lit, segments)), F.col("segment")).cast("double") - 1
     table = VectorAssembler(inputCols=design.names(), outputCol="features").transform(
         marked.select("buyer_id", "segment", "held_out", label.alias("label"), *design.columns()))
-    fit = LogisticRegression(family="multinomial", regParam=strength, standardization=False, maxIter=200, tol=1e-9)
+    fit = LogisticRegression(family="multinomial", regParam=strength, standardization=False, maxIter=200, tol=1e-7)
     model = fit.fit(table.where("not held_out"))
     scored = model.transform(table).select("buyer_id", "segment", "held_out", vector_to_array("probability").alias("p"))
-    scored = scored.withColumn("best", F.array_position("p", F.array_max("p")).cast("int") - 1)
+    scores = save_tables(out_dir, scores=scored.withColumn("best", F.array_position("p", F.array_max("p")).cast("int") - 1))["scores"]
+    scored = spark.read.parquet(scores)
 
     def each(value):
         return F.inline(F.array(*[F.struct(F.lit(s).alias("segment"), *value(i)) for i, s in enumerate(segments)]))
@@ -66,7 +68,7 @@ def fit_segments(buyers: DataFrame, strength: float = 0.01) -> SegmentModel:
         "segment string, term string, coefficient double, importance_pct double")
     held = scored.where("held_out")
     counts = held.groupBy("segment", "best").count()
-    confusion = held.sparkSession.createDataFrame([(a, i, b) for a in segments for i, b in enumerate(segments)], "segment string, best int, predicted string")
+    confusion = spark.createDataFrame([(a, i, b) for a in segments for i, b in enumerate(segments)], "segment string, best int, predicted string")
     confusion = confusion.join(counts, ["segment", "best"], "left").select(F.col("segment").alias("actual"), "predicted", F.coalesce("count", F.lit(0)).alias("count"))
     curves = [roc_curve(held.select(F.get("p", F.lit(i)).alias("score"), (F.col("segment") == s).cast("int").alias("is")), "score", "is")
               .withColumn("segment", F.lit(s)) for i, s in enumerate(segments)]
@@ -76,8 +78,9 @@ def fit_segments(buyers: DataFrame, strength: float = 0.01) -> SegmentModel:
 
 def segment_logistic_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Probability of every segment for each buyer; coefficients, confusion and ROC are saved in ``out_dir``."""
-    model = fit_segments(_buyers(spark, data_dir))
-    save_tables(out_dir or scratch_dir(spark, "segment-model"), coefficients=model.coefficients, confusion=model.confusion, roc=model.roc)
+    out_dir = out_dir or scratch_dir(spark, "segment-model")
+    model = fit_segments(_buyers(spark, data_dir), out_dir)
+    save_tables(out_dir, coefficients=model.coefficients, confusion=model.confusion, roc=model.roc)
     return model.probabilities
 
 

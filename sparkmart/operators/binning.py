@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from sparkmart.functions.ratios import safe_div
+from sparkmart.operators.quantiles import exact_quantiles, quantiles_of
+
 
 def quantile_edges(df: DataFrame, column: str, n: int = 10) -> list[float]:
     """Distinct values among the quantiles at 0, 1/n, …, 1 (exact, linearly interpolated)."""
-    probs = [i / n for i in range(n + 1)]
-    q = df.where(F.col(column).isNotNull()).agg(F.percentile(F.col(column).cast("double"), probs).alias("q")).first()["q"]
-    if not q:
-        return []
-    return sorted(set(q))
+    return sorted(set(quantiles_of(df, [column], [i / n for i in range(n + 1)])[column] or []))
 
 
 def bin_of(x: Column, edges: list[float]) -> Column:
@@ -43,12 +42,14 @@ def decile_summary(df: DataFrame, column: str, edges: list[float]) -> DataFrame:
     rows = df.where(x.isNotNull()).select(bin_of(x, edges).alias("bin"), x.alias("x"))
     agg = rows.groupBy("bin").agg(
         F.count(F.lit(1)).alias("count"), F.sum("x").alias("sum"), F.avg("x").alias("mean"),
-        F.percentile("x", 0.5).alias("median"), F.coalesce(F.stddev_samp("x"), F.lit(0.0)).alias("std"),
+        F.coalesce(F.stddev_samp("x"), F.lit(0.0)).alias("std"),
         F.min("x").alias("min"), F.max("x").alias("max"),
     )
+    medians = exact_quantiles(rows, ["x"], [0.5], ["bin"]).select("bin", F.col("quantiles")[0].alias("median"))
+    agg = agg.join(medians, "bin")
     # Bins are at most n rows: the running share is taken over that tiny table.
     total = F.sum("sum").over(Window.partitionBy())
-    pct = F.round(F.col("sum") / total * 100, 2)
+    pct = F.round(safe_div("sum", total) * 100, 2)
     agg = agg.withColumn("pct_of_total", pct)
     cum = F.sum("pct_of_total").over(Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, 0))
     return agg.select(F.col("bin").cast("int"), "count", "sum", "mean", "median", "std", "min", "max",

@@ -18,6 +18,7 @@ from sparkmart.operators import binning as B
 from sparkmart.operators import regression as R
 from sparkmart.operators import trees as TR
 from sparkmart.operators.classification import roc_curve, split_scores as _split_scores
+from sparkmart.operators.quantiles import medians_of, quantiles_of
 from sparkmart.sources.tables import read_table
 
 TARGET = "spend_90d"
@@ -115,7 +116,7 @@ class Design:
 
 def fit_design(train: DataFrame, numeric: tuple[str, ...], categorical: tuple[str, ...]) -> Design:
     """Medians, then mean and sample std of the median-filled values, and dummy levels (first dropped)."""
-    med = train.agg(*[F.percentile(F.col(c).cast("double"), 0.5).alias(c) for c in numeric]).first()
+    med = medians_of(train, list(numeric))
     medians = {c: (med[c] if med[c] is not None else 0.0) for c in numeric}
     filled = [F.coalesce(F.col(c).cast("double"), F.lit(medians[c])) for c in numeric]
     mom = train.agg(*[e for c, x in zip(numeric, filled) for e in (F.avg(x).alias(f"m_{c}"),
@@ -250,8 +251,7 @@ def tree_features(bp: DataFrame) -> tuple[DataFrame, list[str]]:
     """String features for the tree: categorical as is, numeric as quartile labels when > 10 distinct values."""
     distinct = bp.agg(*[F.count_distinct(c).alias(c) for c in TREE_NUMERIC]).first()
     quartile_cols = [c for c in TREE_NUMERIC if (distinct[c] or 0) > 10]
-    edges = bp.agg(*[F.percentile(F.col(c).cast("double"), [0.25, 0.5, 0.75]).alias(c) for c in quartile_cols]).first() \
-        if quartile_cols else {}
+    edges = quantiles_of(bp, quartile_cols, [0.25, 0.5, 0.75]) if quartile_cols else {}
     cols = [F.col(c).cast("string").alias(c) for c in SPLIT_FEATURES]
     for c in TREE_NUMERIC:
         x = F.col(c).cast("double")
@@ -322,7 +322,7 @@ class ClusterResult:
 
 
 def _standardised(bp: DataFrame) -> tuple[DataFrame, dict, dict, dict]:
-    med = bp.agg(*[F.percentile(F.col(c).cast("double"), 0.5).alias(c) for c in KMEANS_FEATURES]).first()
+    med = medians_of(bp, list(KMEANS_FEATURES))
     medians = {c: med[c] if med[c] is not None else 0.0 for c in KMEANS_FEATURES}
     filled = {c: F.coalesce(F.col(c).cast("double"), F.lit(medians[c])) for c in KMEANS_FEATURES}
     mom = bp.agg(*[e for c in KMEANS_FEATURES for e in (F.avg(filled[c]).alias(f"m_{c}"),

@@ -18,6 +18,7 @@ from sparkmart.functions.parsing import channel_key, status_is_paid
 from sparkmart.functions.ratios import safe_div
 from sparkmart.operators.dimensions import UNKNOWN, with_category
 from sparkmart.operators.orders import effective_orders, latest_line_per_order
+from sparkmart.operators.quantiles import exact_quantiles
 from sparkmart.operators.series import first_readings
 from sparkmart.sources.tables import read_table
 
@@ -212,9 +213,10 @@ def spend_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     spend = _spend(spark, data_dir)
     stats = spend.groupBy("member_level").agg(
         F.count(F.lit(1)).alias("n"), F.min("spend_90d").alias("min"),
-        F.percentile("spend_90d", 0.25).alias("q1"), F.percentile("spend_90d", 0.5).alias("median"),
-        F.percentile("spend_90d", 0.75).alias("q3"), F.max("spend_90d").alias("max"),
+        F.max("spend_90d").alias("max"),
     )
+    quartiles = exact_quantiles(spend, ["spend_90d"], [0.25, 0.5, 0.75], ["member_level"])
+    stats = stats.join(quartiles.select("member_level", *[F.col("quantiles")[i].alias(q) for i, q in enumerate(("q1", "median", "q3"))]), "member_level")
     iqr = F.col("q3") - F.col("q1")
     stats = stats.withColumn("lo", F.col("q1") - 1.5 * iqr).withColumn("hi", F.col("q3") + 1.5 * iqr)
     v = F.col("spend_90d")

@@ -145,7 +145,9 @@ def retail_quality_report(order_lines: DataFrame, traffic: DataFrame, ads: DataF
     """All quality issues of the three tables plus cross-table checks, with ``blocking``.
 
     ``blocking`` (same on every row) is true when any critical issue is not
-    auto-fixed: analysis must stop before the diagnosis rules.
+    auto-fixed: analysis must stop before the diagnosis rules.  A table that
+    lacks required columns ends the checks across tables; tables without any
+    issue give one row ``none``.
     """
     spark = order_lines.sparkSession
     issues = (
@@ -153,6 +155,16 @@ def retail_quality_report(order_lines: DataFrame, traffic: DataFrame, ads: DataF
         + _table_issues("traffic_daily", traffic, _TRAFFIC_NUMERIC)
         + _table_issues("ad_daily", ads, _AD_NUMERIC)
     )
+    if not any(i[1] == "missing_required_fields" for i in issues):
+        issues += _cross_table_issues(order_lines, traffic, ads)
+    blocking = any(i[2] == "critical" and not i[6] for i in issues)
+    report = spark.createDataFrame(issues or [("all", "none", "info", "", 0, 0, False)], REPORT_SCHEMA)
+    return report.withColumn("blocking", F.lit(blocking))
+
+
+def _cross_table_issues(order_lines: DataFrame, traffic: DataFrame, ads: DataFrame) -> list[tuple]:
+    """Periods and products that don't fit together between the tables."""
+    issues = []
     periods = resolve_periods(order_lines, traffic, ads, 7)
     if periods.current_start is not None and not periods.has_comparison:
         issues.append(("all", "missing_comparison_period", "warning", "date", 0, 0, False))
@@ -164,6 +176,4 @@ def retail_quality_report(order_lines: DataFrame, traffic: DataFrame, ads: DataF
         if row["warning"]:
             name = "traffic_order_product_coverage" if row["check"] == "traffic_to_orders" else "ad_traffic_product_coverage"
             issues.append(("all", name, "warning", "product_id", int(row["covered"]), int(row["base"]), False))
-    report = spark.createDataFrame(issues, REPORT_SCHEMA)
-    blocking = any(i[2] == "critical" and not i[6] for i in issues)
-    return report.withColumn("blocking", F.lit(blocking))
+    return issues

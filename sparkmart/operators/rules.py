@@ -7,6 +7,8 @@ a NULL change is false, never unknown.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,16 +29,43 @@ def cur(metric: str) -> Column:
     return F.col(f"cur_{metric}")
 
 
-# Rule id, title, severity, match strength, first recommendation.
+class Rule(NamedTuple):
+    """A rule's texts, how strongly a hit counts (None: by the size of the drops), the metrics
+    that a hit reports with their change, and the job whose table breaks that change down."""
+
+    name: str
+    id: str
+    title: str
+    severity: str
+    strength: float | None
+    metrics: tuple[str, ...]
+    details: str
+
+
 RULE_INFO = (
-    ("gmv_drop_conversion", "R1", "Same visitors, fewer sales", "high", None, "Compare product pages and prices with last week before buying more traffic."),
-    ("traffic_up_sales_flat", "R2", "New visitors do not buy", "medium", 0.8, "Find the sources behind the extra visitors and stop paying for those that bring no orders."),
-    ("ad_efficiency_drop", "R3", "Advertising earns less per yuan", "high", 0.9, "Freeze budgets of the campaigns with the lowest return and review whom they reach."),
-    ("refund_risk", "R5", "Refunds are high", "high", 0.85, "Read the refund reasons of the products that cost most in refunds."),
-    ("ctr_drop", "R7", "Fewer viewers click", "medium", 0.7, "Test new titles and pictures on the products shown most."),
-    ("checkout_drop", "R8", "Carts are left unpaid", "medium", 0.75, "Try a purchase yourself: look for missing stock, shipping costs and coupons that fail."),
+    Rule("gmv_drop_conversion", "R1", "Same visitors, fewer sales", "high", None, ("paid_gmv", "visitors", "payment_conversion_rate"),
+         "gmv_change_drivers by conversion_effect"),
+    Rule("traffic_up_sales_flat", "R2", "New visitors do not buy", "medium", 0.8, ("visitors", "paid_gmv", "payment_conversion_rate"),
+         "gmv_change_drivers, products with a high traffic_effect and a negative conversion_effect"),
+    Rule("ad_efficiency_drop", "R3", "Advertising earns less per yuan", "high", 0.9, ("ad_spend", "ad_revenue", "roas"),
+         "campaign_portfolio by spend_share and roas"),
+    Rule("refund_risk", "R5", "Refunds are high", "high", 0.85, ("refund_rate", "refund_amount", "paid_gmv"), "product_order_metrics by refund_rate"),
+    Rule("ctr_drop", "R7", "Fewer viewers click", "medium", 0.7, ("ctr", "impressions", "clicks"), "product_traffic_metrics by impressions and ctr"),
+    Rule("checkout_drop", "R8", "Carts are left unpaid", "medium", 0.75, ("add_to_cart_users", "payment_buyers"), "channel_step_funnel by loss"),
 )
-RULE_NAMES = tuple(r[0] for r in RULE_INFO)
+
+
+def percent(share: Column) -> Column:
+    return F.format_string("%.1f %%", share * 100)
+
+
+def advice(rule: Rule) -> Column:
+    """What moved, in numbers, and where to look next."""
+    moved = [F.concat(F.lit(f"{m} "), F.when(c(m) >= 0, "+").otherwise(""), F.coalesce(percent(c(m)), F.lit("without earlier value"))) for m in rule.metrics]
+    return F.concat(F.concat_ws(", ", *moved), F.lit(f": see {rule.details}"))
+
+
+RULE_NAMES = tuple(r.name for r in RULE_INFO)
 
 
 def rule_conditions() -> dict[str, Column]:
@@ -55,9 +84,9 @@ def rule_conditions() -> dict[str, Column]:
 
 def rule_strength(rule: str) -> Column:
     """How strongly a fired rule matches (0…1), used by the confidence score."""
-    for name, _, _, _, strength, _ in RULE_INFO:
-        if name == rule and strength is not None:
-            return F.lit(strength)
+    for info in RULE_INFO:
+        if info.name == rule and info.strength is not None:
+            return F.lit(info.strength)
     # The conversion rule grows with the size of both drops.
     return F.least(F.lit(1.0), F.abs(c("paid_gmv")) / 0.35 + F.abs(c("payment_conversion_rate")) / 0.35)
 

@@ -37,7 +37,7 @@ from sparkmart.operators.periods import (
     retail_day_ranges,
 )
 from sparkmart.operators.quality import order_quality_counts as _order_quality_counts
-from sparkmart.sources.tables import read_table
+from sparkmart.sources.tables import read_table, table_path
 
 
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -427,7 +427,10 @@ def retail_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full quality report over the three retail tables, with ``blocking``."""
     from sparkmart.operators.quality_report import retail_quality_report as _report
 
-    return _report(*_tables(spark, data_dir))
+    names = ("order_lines", "traffic_daily", "ad_daily")
+    stored = [spark.read.parquet(table_path(data_dir, n)).columns for n in names]
+    # Reading by the declared schema adds columns that the files lack; the report must miss them.
+    return _report(*[t.select(*[c for c in t.columns if c in s]) for t, s in zip(_tables(spark, data_dir), stored)])
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

@@ -8,8 +8,9 @@ texts, and so the probability that a text is bad given its votes.  Those
 probabilities train a sparse linear scorer on hashed words and shares of
 character classes, which then judges every text.
 
-The scorer and the list of insulting words are fitted on at most ``SAMPLE``
-labelled texts; the labellers' accuracies come from all texts.
+The scorer is fitted on at most ``SAMPLE`` texts of any kind and as many
+labelled ones, the list of insulting words on the labelled ones; the
+labellers' accuracies, people's included, come from all texts.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from sparkmart.llm.tables import load
 from sparkmart.llm.words import Words, distinct, words_of
 
-SAMPLE = 12_000
+SAMPLE = 5_000
 SLOTS = 1 << 18
-HUMAN = 0.995  # how often people's labels are taken to be right
+HUMAN = 0.95  # how often people's labels are right, at first
+SLICE = 1 << 20  # active slots that a step of the fit takes at once
 STEPS = np.array([0.02, 0.05, 0.1, 0.2, 0.35, 0.6])
 STEMS = (4, 5, 6, 7, 8)  # bytes
 SHAPES = ("capitals", "symbols", "separators", "exclamations", "repeats")
@@ -123,46 +124,55 @@ def bad_given_votes(votes: np.ndarray, human: np.ndarray, counts: np.ndarray, ro
     against are bad; where it is silent it says nothing, as each knows one kind
     of fault only.  Texts against which nobody votes have a rate of their own.
     ``human`` is 1 for against, 2 for in favour, 0 for not asked; people are
-    taken to be right ``HUMAN`` of the time, which ties the two classes to
+    a labeller too, who starts at ``HUMAN``, which ties the two classes to
     their meaning.
     """
     def logit(p: np.ndarray) -> np.ndarray:
         return np.log(p / (1 - p))
 
-    says = np.array([0, 1, -1])[human] * logit(np.array(HUMAN))
+    against = np.array([0, 1, -1])[human]
+    asked, right = counts @ (human > 0), HUMAN
+    says = against * logit(np.array(right))
     votes = np.column_stack([votes, ~votes.any(1)]).astype(float)
     bad = 1 / (1 + np.exp(-(says + np.where(votes[:, -1] > 0, -2.0, 1.0))))
     for _ in range(rounds):
         share = (counts @ bad + 1) / (counts.sum() + 5)
         accuracy = ((counts * bad) @ votes + 5 * share) / (counts @ votes + 5)
+        right = (counts @ np.choose(human, [0 * bad, bad, 1 - bad]) + 20 * HUMAN) / (asked + 20)
+        says = against * logit(right)
         bad = 1 / (1 + np.exp(-np.clip(logit(share) + votes @ (logit(accuracy) - logit(share)) + says, -50, 50)))
     return bad
 
 
-def fit_scorer(rows: list[np.ndarray], targets: np.ndarray, size: int, rounds: int = 10, pick: int = 60, ridge: float = 0.3) -> np.ndarray:
-    """Weights and bias (last) of a sparse logistic model on rows of active slots.
+def _per_slot(at: np.ndarray, slots: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """Sum of the rows' values by active slot."""
+    out = np.zeros(size)
+    for a in range(0, len(at), SLICE):
+        out += np.bincount(slots[a: a + SLICE], weights=values[at[a: a + SLICE]], minlength=size)
+    return out
+
+
+def fit_scorer(at: np.ndarray, slots: np.ndarray, targets: np.ndarray, size: int, rounds: int = 10, pick: int = 60, ridge: float = 0.3) -> np.ndarray:
+    """Weights and bias (last) of a sparse logistic model; ``slots`` are active in the rows ``at``.
 
     Each round gives a weight to the slots that best explain what the model
     still gets wrong, if chance hardly would, and fits all weights by Newton steps.
     """
-    at = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    slots = np.concatenate(rows)
     chosen = np.zeros(0, dtype=np.int64)
     share = np.clip(targets.mean(), 0.001, 0.999)
-    x, fitted = np.ones((len(rows), 1)), np.log([share / (1 - share)])  # the bias comes first
-    p = np.full(len(rows), share)
+    x, fitted = np.ones((len(targets), 1)), np.log([share / (1 - share)])  # the bias comes first
+    p = np.full(len(targets), share)
     for _ in range(rounds):
-        off = np.bincount(slots, weights=(targets - p)[at], minlength=size)
-        signal = np.abs(off) / np.sqrt(np.bincount(slots, weights=(p * (1 - p))[at], minlength=size) + 1)
+        signal = np.abs(_per_slot(at, slots, targets - p, size)) / np.sqrt(_per_slot(at, slots, p * (1 - p), size) + 1)
         signal[chosen] = 0
         new = np.argsort(-signal)[:pick]
         new = new[signal[new] > 4]
         if not len(new):
             break
-        place = np.full(size, -1)
+        place = np.full(size, -1, dtype=np.int32)
         place[new] = np.arange(len(new))
-        used = place[slots] >= 0
-        more = np.zeros((len(rows), len(new)))
+        used = np.isin(slots, new)
+        more = np.zeros((len(targets), len(new)))
         more[at[used], place[slots[used]]] = 1
         chosen, x, fitted = np.append(chosen, new), np.hstack([x, more]), np.append(fitted, np.zeros(len(new)))
         penalty = np.append(1e-6, np.full(len(chosen), ridge))
@@ -196,11 +206,10 @@ def _judge(weights: np.ndarray):
     return judge
 
 
-def _insults(sample: pd.DataFrame) -> np.ndarray:
-    """Slots of words that toxic texts hold and other texts hardly ever do."""
-    toxic = sample["toxic"] == 1
-    count = [np.bincount(np.concatenate([np.zeros(0, np.int64), *sample["slots"][rows]]), minlength=SLOTS) for rows in (toxic, ~toxic)]
-    rates = (count[0] + 0.1) / (toxic.sum() + 1), (count[1] + 0.1) / ((~toxic).sum() + 1)
+def _insults(at: np.ndarray, slots: np.ndarray, labelled: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Slots of words that toxic texts hold and other labelled texts hardly ever do."""
+    count = [_per_slot(at, slots, rows.astype(float), SLOTS) for rows in (toxic, labelled & ~toxic)]
+    rates = (count[0] + 0.1) / (toxic.sum() + 1), (count[1] + 0.1) / ((labelled & ~toxic).sum() + 1)
     return np.flatnonzero((count[0] >= 5) & (rates[0] > 0.03) & (rates[0] > 40 * rates[1]))
 
 
@@ -215,12 +224,20 @@ def badness(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str =
     human = labels.where("doc_id is not null and (quality is not null or toxic is not null)").groupBy(
         F.col("doc_id").cast("long").alias("doc_id")).agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
     human = human.withColumn("human", F.when((F.col("quality") == 0) | (F.col("toxic") == 1), 1).otherwise(2))
-    picked = F.broadcast(human.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE))
-    sample = (source.join(picked.select("doc_id"), "doc_id", "left_semi").mapInArrow(_features, "doc_id long, slots array<int>, shares array<double>")
-              .join(picked, "doc_id").toPandas())
-    if sample.empty:
+    some = [d.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE) for d in (human, source.where("doc_id is not null"))]
+    picked = F.broadcast(some[0].union(some[1]).distinct())
+    sample = (source.join(picked, "doc_id", "left_semi").mapInArrow(_features, "doc_id long, slots array<int>, shares array<double>")
+              .join(human, "doc_id", "left").select("slots", "shares", "toxic", F.coalesce("human", F.lit(0)).alias("human")).toArrow().combine_chunks())
+    asked = sample["human"].to_numpy()
+    if not asked.any():
         return source.select("doc_id", F.lit(0.0).alias("bad"))
-    insults = _insults(sample)
+    lists = pa.concat_arrays(sample["slots"].chunks)
+    slots = lists.flatten().to_numpy().astype(np.int32)
+    at = np.repeat(np.arange(len(lists), dtype=np.int32), lists.value_lengths().to_numpy())
+    shares = np.array(sample["shares"].to_pylist())
+    insults = _insults(at, slots, asked > 0, np.array([t == 1 for t in sample["toxic"].to_pylist()]))
+    del sample, lists
+
     vote_schema = "doc_id long, votes long"
     patterns = (source.mapInArrow(_voter(insults), vote_schema).join(human.select("doc_id", "human"), "doc_id", "left")
                 .groupBy("votes", F.coalesce("human", F.lit(0)).alias("human")).count().toPandas())
@@ -229,12 +246,13 @@ def badness(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str =
     chance = dict(zip(zip(patterns["votes"], patterns["human"]),
                       bad_given_votes(votes, patterns["human"].to_numpy(), patterns["count"].to_numpy(np.float64))))
 
-    shares = np.array(sample["shares"].tolist())
-    rude = np.array([np.isin(s, insults).any() for s in sample["slots"]])
+    rude = np.zeros(len(asked), dtype=bool)
+    rude[at[np.isin(slots, insults)]] = True
     own = np.column_stack([shares >= LIMITS, rude]) @ (1 << np.arange(bits))
-    targets = np.array([chance[v, h] for v, h in zip(own, sample["human"])])
-    rows = [np.append(s, SLOTS + np.flatnonzero(f)).astype(np.int64) for s, f in zip(sample["slots"], _shape_slots(shares))]
-    weights = fit_scorer(rows, targets, SLOTS + len(SHAPES) * len(STEPS))
+    targets = np.array([chance[v, h] for v, h in zip(own, asked)])
+    shape_at, shape = np.nonzero(_shape_slots(shares))
+    at, slots = np.append(at, shape_at.astype(np.int32)), np.append(slots, (SLOTS + shape).astype(np.int32))
+    weights = fit_scorer(at, slots, targets, SLOTS + len(SHAPES) * len(STEPS))
     return source.mapInArrow(_judge(weights), "doc_id long, bad double")
 
 

@@ -31,6 +31,23 @@ def test_orders_stream_equals_batch_across_restart(spark, sf001, tmp_path):
     assert_same(got, expected, rel=1e-9, abs_=1e-6)
 
 
+def test_only_touched_days_are_renewed(spark, tmp_path):
+    """Made-up lines: the second arrival moves one order to another day, cancels one, and the third brings nothing new."""
+    src, ck, out = str(tmp_path / "src"), str(tmp_path / "ck"), str(tmp_path / "out")
+    schema = "line_id long, shop_id string, order_date string, order_id string, payment_amount string, order_status string"
+    arrivals = [[(1, "s", "2026-03-01", "a", "5", "paid"), (2, "s", "2026-03-01", "b", "7", "paid"), (3, "s", "2026-03-02", "c", "9", "paid"),
+                 (4, "s", "2026-03-05", "d", "1", "paid")],
+                [(5, "s", "2026-03-03", "a", "5", "paid"), (6, "s", "2026-03-05", "d", "1", "closed")], [(0, "s", "2026-03-01", "b", "8", "paid")]]
+    found = []
+    for i, rows in enumerate(arrivals):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{src}/part={i}")
+        found.append({str(r.day): r.paid_gmv for r in orders_stream.run(spark, f"{src}/*", ck, out).collect()})
+    assert found[0] == {"2026-03-01": 12, "2026-03-02": 9, "2026-03-05": 1}
+    assert found[1] == found[2] == {"2026-03-01": 7, "2026-03-02": 9, "2026-03-03": 5}
+    days = spark.read.parquet(f"{out}/days").where("batch = 1").collect()
+    assert {str(r.day): r.orders for r in days} == {"2026-03-01": 1, "2026-03-03": 1, "2026-03-05": 0}
+
+
 def test_traffic_stream_counts_repeats_once(spark, sf001, tmp_path):
     tr = read_table(spark, sf001, "traffic_daily")
     src = str(tmp_path / "src")

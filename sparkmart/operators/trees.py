@@ -1,164 +1,103 @@
-"""Multiway classification tree grown level by level on Spark.
-
-Every level is one aggregation: rows are unpivoted to (node, feature,
-value, class) and counted.  The driver receives those counts (bounded by
-nodes × features × values × classes, independent of the row count), picks
-the split with the best gain ratio for every open node, and extends the
-node expression.  The tree is therefore an expression over the feature
-columns; assigning rows to nodes never needs a join or a second copy of the
-data, and each level re-reads the (cached) feature table.
+"""Multiway classification trees whose nodes are tables.
+
+Each level takes two counts over the rows: classes per node, and classes per
+node, feature and value.  Entropies, gain ratios and the choice of a split are
+sums over these counts, and the result is a small table of nodes.  Rows reach
+the next level by a join with it.  Nothing but the number of levels shows in the
+plan, however many values a feature has.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkmart.sources.results import save_tables
+
 ROOT = "root"
+MISSING = "∅"
 
 
-@dataclass
-class Tree:
+class Tree(NamedTuple):
+    """``levels``: node, split, gain of the nodes split on each level; ``nodes``: node, size, predicted, purity of all."""
+
     features: list[str]
-    splits: dict[str, str] = field(default_factory=dict)        # node -> feature split on
-    gains: dict[str, float] = field(default_factory=dict)       # node -> information gain (weighted)
-    node_sizes: dict[str, int] = field(default_factory=dict)
-    node_counts: dict[str, dict[str, int]] = field(default_factory=dict)  # every node -> class counts
-    leaves: dict[str, dict[str, int]] = field(default_factory=dict)  # leaf -> class counts
-
-
-def _entropy(counts: list[int]) -> float:
-    n = sum(counts)
-    return -sum((c / n) * math.log2(c / n) for c in counts if c)
-
-
-def _step(tree: Tree, node: Column) -> Column:
-    """Node id one level further down for rows at ``node`` (unchanged at leaves)."""
-    if not tree.splits:
-        return node
-    # Split feature per node as one literal map; the expression size grows
-    # with the number of features, not with the number of nodes.
-    split_of = F.create_map(*[x for k, v in tree.splits.items() for x in (F.lit(k), F.lit(v))])
-    f = split_of[node]
-    value = F.lit(None).cast("string")
-    for feat in tree.features:
-        value = F.when(f == feat, F.coalesce(F.col(feat), F.lit("∅"))).otherwise(value)
-    return F.when(f.isNotNull(), F.concat(node, F.lit("|"), f, F.lit("="), value)).otherwise(node)
+    levels: list[DataFrame]
+    nodes: DataFrame
 
 
-def assign_nodes(df: DataFrame, tree: Tree, depth: int, out: str = "node") -> DataFrame:
-    """``df`` with the node id of every row after ``depth`` levels.
+def _bits(count: Column) -> Column:
+    """count · log2(count); sums of it give entropies."""
+    return count * F.log2(count)
+
+
+def _nodes(rows: DataFrame, target: str) -> DataFrame:
+    classes = rows.groupBy("node", target).agg(F.count("*").alias("n"))
+    most = F.min(F.struct((-F.col("n")).alias("n"), F.col(target).alias("predicted")))
+    return classes.groupBy("node").agg(F.sum("n").alias("size"), (F.log2(F.sum("n")) - F.sum(_bits(F.col("n"))) / F.sum("n")).alias("entropy"), most.alias("most")).select(
+        "node", "size", "entropy", "most.predicted", (-F.col("most.n") / F.col("size")).alias("purity"))
 
-    Each level is its own projection over the previous level's column, so
-    the plan grows linearly with depth.
-    """
-    df = df.withColumn(out, F.lit(ROOT))
-    for _ in range(depth):
-        df = df.withColumn(out, _step(tree, F.col(out)))
-    return df
 
+def _splits(rows: DataFrame, nodes: DataFrame, target: str, features: list[str], min_size: int) -> DataFrame:
+    """The split with the best gain ratio of every node that has one; ties go to the first feature by name."""
+    cells = F.inline(F.array(*[F.struct(F.lit(f).alias("split"), F.coalesce(F.col(f), F.lit(MISSING)).alias("value")) for f in features]))
+    counts = (rows.select("node", "used", target, cells).where(~F.array_contains("used", F.col("split")))
+              .groupBy("node", "split", "value", target).agg(F.count("*").alias("n")))
+    values = counts.groupBy("node", "split", "value").agg(F.sum("n").alias("n"), F.sum(_bits(F.col("n"))).alias("inner"))
+    sums = values.groupBy("node", "split").agg(F.sum(_bits(F.col("n"))).alias("outer"), F.sum("inner").alias("inner"), F.count("*").alias("values"))
+    gain = F.col("entropy") - (F.col("outer") - F.col("inner")) / F.col("size")
+    known = F.log2("size") - F.col("outer") / F.col("size")
+    scored = (sums.where("values > 1").join(nodes.where((F.col("size") >= min_size) & (F.col("purity") < 1)), "node")
+              .withColumn("gain", gain).where("gain > 1e-12").withColumn("ratio", F.round(F.col("gain") / known, 12)))
+    best = scored.groupBy("node").agg(F.min(F.struct((-F.col("ratio")).alias("order"), "split", (F.col("gain") * F.col("size")).alias("gain"))).alias("best"))
+    return best.select("node", "best.split", "best.gain")
 
-def predict_nodes(df: DataFrame, tree: Tree, depth: int, out: str = "node") -> DataFrame:
-    """Like :func:`assign_nodes`, for new rows: a value unseen in training stops the row at
-    the deepest node it reached, whose majority then predicts it.
 
-    The path prefixes of each row are matched against the table of known
-    nodes (bounded by the tree size) with an equi-join; no per-row search
-    over the node list.
+def _child(features: list[str]) -> Column:
+    """Name of the node below, by the row's value of the node's split."""
+    value = F.lit(None).cast("string")
+    for f in features:
+        value = F.when(F.col("split") == f, F.coalesce(F.col(f), F.lit(MISSING))).otherwise(value)
+    return F.concat("node", F.lit("|"), "split", F.lit("="), value)
+
+
+def grow(df: DataFrame, target: str, features: list[str], out_dir: str, max_depth: int = 4, min_size: int = 2) -> Tree:
+    """Grow a tree by gain ratio; ``df`` holds string features and the target.
+
+    Each level's tables are written to ``out_dir``, so that later levels read
+    them instead of growing the tree anew.
     """
     spark = df.sparkSession
-    assigned = assign_nodes(df, tree, depth, out).withColumn("_row", F.monotonically_increasing_id())
-    known = spark.createDataFrame([(n,) for n in tree.node_counts] or [(ROOT,)], "_node string")
-    parts = F.split(F.col(out), "[|]")
-    prefixes = assigned.select("_row", F.posexplode(F.transform(
-        F.sequence(F.lit(1), F.size(parts)), lambda k: F.array_join(F.slice(parts, 1, k), "|"))).alias("_len", "_node"))
-    best = prefixes.join(known, "_node").groupBy("_row").agg(F.max(F.struct("_len", "_node")).alias("_b"))
-    return assigned.join(best, "_row", "left").withColumn(out, F.coalesce(F.col("_b._node"), F.lit(ROOT))).drop(
-        "_row", "_b")
-
-
-def grow(df: DataFrame, target: str, features: list[str], max_depth: int = 4, min_size: int = 2) -> Tree:
-    """Grow a multiway tree by gain ratio.  ``df`` holds string features and the target.
-
-    One aggregation per level: counts per (node, feature, value, class) for
-    the open nodes; a node's class counts are the counts of any one feature
-    summed over its values.
-    """
-    tree = Tree(features)
-    frontier = {ROOT}
-    used: dict[str, set[str]] = {ROOT: set()}
+    rows = df.select(target, *features, F.lit(ROOT).alias("node"), F.array().cast("array<string>").alias("used"))
+    levels, tables = [], []
     for depth in range(max_depth + 1):
-        rows = assign_nodes(df, tree, depth).select("node", F.col(target).alias("y"), *features)
+        nodes = spark.read.parquet(save_tables(f"{out_dir}/level-{depth}", nodes=_nodes(rows, target))["nodes"])
+        tables.append(nodes)
         if depth == max_depth:
-            final = rows.groupBy("node", "y").count().collect()
-            per_node: dict[str, dict[str, int]] = defaultdict(dict)
-            for r in final:
-                if r["node"] in frontier:
-                    per_node[r["node"]][r["y"]] = r["count"]
-            tree.leaves.update(per_node)
-            tree.node_counts.update(per_node)
-            tree.node_sizes.update({n: sum(c.values()) for n, c in per_node.items()})
             break
-        long = rows.where(F.col("node").isin(*frontier)).select(
-            "node", "y", F.inline(F.array(*[F.struct(F.lit(f).alias("feature"),
-                                                     F.coalesce(F.col(f), F.lit("∅")).alias("v")) for f in features])))
-        stats = long.groupBy("node", "feature", "v", "y").count().collect()
-        table: dict[tuple[str, str], dict[str, dict[str, int]]] = defaultdict(lambda: defaultdict(dict))
-        per_node = defaultdict(dict)
-        for r in stats:
-            table[(r["node"], r["feature"])][r["v"]][r["y"]] = r["count"]
-            if r["feature"] == features[0]:
-                per_node[r["node"]][r["y"]] = per_node[r["node"]].get(r["y"], 0) + r["count"]
-        new_frontier = set()
-        for n in frontier:
-            if n not in per_node:
-                continue
-            counts = per_node[n]
-            total = sum(counts.values())
-            tree.node_sizes[n] = total
-            tree.node_counts[n] = counts
-            if len(counts) < 2 or total < min_size:
-                tree.leaves[n] = counts
-                continue
-            h = _entropy(list(counts.values()))
-            best = None
-            for f in features:
-                if f in used[n]:
-                    continue
-                parts = table.get((n, f))
-                if not parts or len(parts) < 2:
-                    continue
-                sizes = [sum(c.values()) for c in parts.values()]
-                cond = sum(sz / total * _entropy(list(c.values())) for sz, c in zip(sizes, parts.values()))
-                split_info = -sum((sz / total) * math.log2(sz / total) for sz in sizes)
-                gain = h - cond
-                if gain <= 1e-12 or split_info <= 0:
-                    continue
-                ratio = gain / split_info
-                if best is None or ratio > best[0] + 1e-12 or (abs(ratio - best[0]) <= 1e-12 and f < best[1]):
-                    best = (ratio, f, gain, parts)
-            if best is None:
-                tree.leaves[n] = counts
-                continue
-            _, f, gain, parts = best
-            tree.splits[n] = f
-            tree.gains[n] = gain * total
-            for v, child_counts in parts.items():
-                child = f"{n}|{f}={v}"
-                new_frontier.add(child)
-                used[child] = used[n] | {f}
-                tree.node_counts[child] = dict(child_counts)
-        frontier = new_frontier
-        if not frontier:
+        level = spark.read.parquet(save_tables(f"{out_dir}/level-{depth}", splits=_splits(rows, nodes, target, features, min_size))["splits"])
+        if level.isEmpty():
             break
-    return tree
+        levels.append(level)
+        rows = rows.join(level.drop("gain"), "node").select(target, *features, _child(features).alias("node"), F.array_append("used", F.col("split")).alias("used"))
+    nodes = tables[0]
+    for table in tables[1:]:
+        nodes = nodes.unionByName(table)
+    return Tree(features, levels, nodes.drop("entropy"))
+
 
+def assign_nodes(df: DataFrame, tree: Tree, out: str = "node") -> DataFrame:
+    """``df`` with the deepest node that each row reaches.
 
-def majority(counts: dict[str, int]) -> tuple[str, float]:
-    """Most common class (ties to the alphabetically smallest) and its share."""
-    best = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[0]
-    return best[0], best[1] / sum(counts.values())
+    A row stops above a value that the tree has not met, and the majority of the
+    node where it stops speaks for it.
+    """
+    known = tree.nodes.select(F.col("node").alias("child"))
+    rows = df.withColumn("node", F.lit(ROOT))
+    for level in tree.levels:
+        below = rows.join(level.drop("gain"), "node", "left").withColumn("child", _child(tree.features))
+        rows = below.join(known.withColumn("met", F.lit(True)), "child", "left").withColumn("node", F.when(F.col("met"), F.col("child")).otherwise(F.col("node"))).drop(
+            "child", "met", "split")
+    return rows.withColumnRenamed("node", out)

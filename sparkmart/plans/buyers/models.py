@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -19,6 +20,8 @@ from sparkmart.operators import regression as R
 from sparkmart.operators import trees as TR
 from sparkmart.operators.classification import roc_curve, split_scores as _split_scores
 from sparkmart.operators.quantiles import medians_of, quantiles_of
+from sparkmart.session import scratch_dir
+from sparkmart.sources.results import save_tables
 from sparkmart.sources.tables import read_table
 
 TARGET = "spend_90d"
@@ -273,39 +276,28 @@ class TreeResult:
     confusion: DataFrame
 
 
-def fit_segment_tree(spark: SparkSession, data_dir: str, max_depth: int = 4) -> TreeResult:
-    feats_df, feats = tree_features(_buyers(spark, data_dir))
-    feats_df = feats_df.cache()
-    tree = TR.grow(feats_df, "segment", feats, max_depth=max_depth)
-    node_rows = []
-    for node, counts in tree.node_counts.items():
-        pred, purity = TR.majority(counts)
-        node_rows.append((node, pred, purity, sum(counts.values())))
-    nodes = spark.createDataFrame(node_rows, "leaf string, predicted_segment string, leaf_purity double, size bigint")
-    leaves = nodes.where(F.col("leaf").isin(*tree.leaves)) if tree.leaves else nodes
-    depth = max((leaf.count("|") for leaf in tree.leaves), default=0)
-    assigned = TR.assign_nodes(feats_df, tree, depth, "leaf").select("buyer_id", "segment", "leaf")
-    # Every tree node has a prediction, so rows stopped early (unseen values) are predicted too.
-    predictions = assigned.join(F.broadcast(nodes.drop("size")), "leaf", "left")
-    total_gain = sum(tree.gains.values()) or 1.0
-    by_feature: dict[str, float] = {}
-    for node, f in tree.splits.items():
-        by_feature[f] = by_feature.get(f, 0.0) + tree.gains[node]
-    ranked = sorted(by_feature.items(), key=lambda kv: (-kv[1], kv[0]))
-    importance = spark.createDataFrame(
-        [(f, g, i + 1, g / total_gain * 100) for i, (f, g) in enumerate(ranked)],
-        "feature string, gain double, rank int, percent double")
-    rules = leaves.select("leaf", F.regexp_replace(F.regexp_replace("leaf", r"^root\|?", ""), r"\|", " AND ")
-                          .alias("rule"), "predicted_segment", "leaf_purity", "size")
-    confusion = predictions.groupBy(F.col("segment").alias("actual"), F.col("predicted_segment").alias("predicted")) \
-        .count()
-    return TreeResult(predictions.select("buyer_id", "leaf", "predicted_segment", "leaf_purity"), rules, importance,
-                      confusion)
-
-
-def segment_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted segment, leaf and leaf purity per buyer from a depth-4 multiway tree."""
-    return fit_segment_tree(spark, data_dir).predictions
+def fit_segment_tree(spark: SparkSession, data_dir: str, out_dir: str, max_depth: int = 4) -> TreeResult:
+    """Tree of buyer segments; its levels are kept in ``out_dir``."""
+    buyers, features = tree_features(_buyers(spark, data_dir))
+    tree = TR.grow(buyers, "segment", features, out_dir, max_depth=max_depth)
+    nodes = tree.nodes.select(F.col("node").alias("leaf"), F.col("predicted").alias("predicted_segment"), F.col("purity").alias("leaf_purity"), "size")
+    predictions = TR.assign_nodes(buyers, tree, "leaf").join(nodes.drop("size"), "leaf")
+    splits = reduce(DataFrame.unionByName, tree.levels, spark.createDataFrame([], "node string, split string, gain double"))
+    gains = splits.groupBy(F.col("split").alias("feature")).agg(F.sum("gain").alias("gain"))
+    order = Window.orderBy(F.desc("gain"), "feature")  # a row for each feature
+    importance = gains.select("feature", "gain", F.row_number().over(order).alias("rank"), (100 * F.col("gain") / F.sum("gain").over(Window.partitionBy())).alias("percent"))
+    rule = F.replace(F.regexp_replace("leaf", r"^root\|?", ""), F.lit("|"), F.lit(" AND "))
+    rules = nodes.join(splits.select(F.col("node").alias("leaf")), "leaf", "left_anti").select("leaf", rule.alias("rule"), "predicted_segment", "leaf_purity", "size")
+    confusion = predictions.groupBy(F.col("segment").alias("actual"), F.col("predicted_segment").alias("predicted")).count()
+    return TreeResult(predictions.select("buyer_id", "leaf", "predicted_segment", "leaf_purity"), rules, importance, confusion)
+
+
+def segment_decision_tree(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Predicted segment, leaf and leaf purity per buyer; rules, importance and confusion are saved in ``out_dir``."""
+    out_dir = out_dir or scratch_dir(spark, "segment-tree")
+    result = fit_segment_tree(spark, data_dir, out_dir)
+    save_tables(out_dir, rules=result.rules, importance=result.importance, confusion=result.confusion)
+    return result.predictions
 
 
 # --------------------------------------------------------------------------- clusters

@@ -83,8 +83,8 @@ def test_roc_against_pairwise_definition(spark):
     assert math.isclose(out["tpr"].iloc[-1], 1.0) and math.isclose(out["fpr"].iloc[-1], 1.0)
 
 
-def test_tree_laws(spark, sf001):
-    res = MD.fit_segment_tree(spark, sf001)
+def test_tree_laws(spark, sf001, tmp_path):
+    res = MD.fit_segment_tree(spark, sf001, str(tmp_path))
     pred = res.predictions.toPandas()
     bp = pd.read_parquet(f"{sf001}/buyer_profiles.parquet")
     assert len(pred) == len(bp)
@@ -142,13 +142,39 @@ def test_ridge_matches_numpy_least_squares(spark, sf001):
     assert np.allclose(coef["coefficient"].to_numpy(), beta, rtol=1e-6, atol=1e-6)
 
 
-def test_tree_predicts_unseen_values_from_the_deepest_node(spark):
+def test_tree_predicts_unseen_values_from_the_deepest_node(spark, tmp_path):
     from sparkmart.operators import trees as TR
 
     # Made-up training rows: colour decides the class; a new colour appears only at prediction time.
     train = spark.createDataFrame([("red", "a")] * 5 + [("blue", "b")] * 5, "colour string, y string")
-    tree = TR.grow(train, "y", ["colour"], max_depth=2)
-    assert tree.splits == {"root": "colour"}
+    tree = TR.grow(train, "y", ["colour"], str(tmp_path), max_depth=2)
+    assert [[(r.node, r.split) for r in level.collect()] for level in tree.levels] == [[("root", "colour")]]
     new = spark.createDataFrame([("red",), ("green",)], "colour string")
-    nodes = {r["node"] for r in TR.predict_nodes(new, tree, 2).collect()}
-    assert nodes == {"root|colour=red", "root"}
+    assert {r["node"] for r in TR.assign_nodes(new, tree).collect()} == {"root|colour=red", "root"}
+
+
+def test_tree_splits_have_the_best_gain_ratio(spark, tmp_path):
+    from sparkmart.operators import trees as TR
+
+    rng = np.random.default_rng(5)
+    table = pd.DataFrame({"a": rng.choice(["x", "y"], 300), "b": rng.choice(["p", "q", "r"], 300), "c": rng.choice(list("stuvw"), 300)})
+    table["y"] = np.where(rng.random(300) < 0.2, "no", np.where(table.a == "x", table.b, "yes"))
+    tree = TR.grow(spark.createDataFrame(table), "y", ["a", "b", "c"], str(tmp_path), max_depth=2)
+
+    def entropy(values) -> float:
+        share = values.value_counts(normalize=True)
+        return -(share * np.log2(share)).sum()
+
+    def best(rows, features):
+        gains = {f: entropy(rows.y) - sum(len(g) / len(rows) * entropy(g.y) for _, g in rows.groupby(f)) for f in features}
+        f = max(features, key=lambda f: gains[f] / entropy(rows[f]))
+        return f, gains[f] * len(rows)
+
+    splits = {r.node: (r.split, r.gain) for level in tree.levels for r in level.collect()}
+    first, gain = best(table, ["a", "b", "c"])
+    assert splits["root"][0] == first and math.isclose(splits["root"][1], gain)
+    for value, rows in table.groupby(first):
+        f, gain = best(rows, [c for c in "abc" if c != first])
+        assert splits[f"root|{first}={value}"][0] == f and math.isclose(splits[f"root|{first}={value}"][1], gain)
+    sizes = {r.node: r["size"] for r in tree.nodes.collect()}
+    assert sizes["root"] == 300 == sum(n for node, n in sizes.items() if node.count("|") == 2)

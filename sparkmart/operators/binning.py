@@ -45,12 +45,11 @@ def decile_summary(df: DataFrame, column: str, edges: list[float]) -> DataFrame:
         F.coalesce(F.stddev_samp("x"), F.lit(0.0)).alias("std"),
         F.min("x").alias("min"), F.max("x").alias("max"),
     )
-    medians = exact_quantiles(rows, ["x"], [0.5], ["bin"]).select("bin", F.col("quantiles")[0].alias("median"))
-    agg = agg.join(medians, "bin")
     # Bins are at most n rows: the running share is taken over that tiny table.
     total = F.sum("sum").over(Window.partitionBy())
     pct = F.round(safe_div("sum", total) * 100, 2)
     agg = agg.withColumn("pct_of_total", pct)
     cum = F.sum("pct_of_total").over(Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, 0))
-    return agg.select(F.col("bin").cast("int"), "count", "sum", "mean", "median", "std", "min", "max",
-                      "pct_of_total", cum.alias("cumulative_pct"))
+    medians = exact_quantiles(rows, ["x"], [0.5], ["bin"]).select("bin", F.col("quantiles")[0].alias("median"))
+    return agg.withColumn("cumulative_pct", cum).join(medians, "bin").select(
+        F.col("bin").cast("int"), "count", "sum", "mean", "median", "std", "min", "max", "pct_of_total", "cumulative_pct")

@@ -176,9 +176,11 @@ def fit_ridge(spark: SparkSession, data_dir: str, lam: float = 0.0, degree: int
     return RidgeResult(coef, marked.select("buyer_id", "is_train"), metrics, residuals)
 
 
-def ridge_regression_spend(spark: SparkSession, data_dir: str, lam: float = 0.0) -> DataFrame:
-    """Coefficient table of the ridge model of spend (intercept first)."""
-    return fit_ridge(spark, data_dir, lam).coefficients
+def ridge_regression_spend(spark: SparkSession, data_dir: str, lam: float = 0.0, out_dir: str | None = None) -> DataFrame:
+    """Coefficient table of the ridge model of spend (intercept first); split, metrics and residuals are saved in ``out_dir``."""
+    model = fit_ridge(spark, data_dir, lam)
+    save_tables(out_dir or scratch_dir(spark, "ridge-model"), split=model.split, metrics=model.metrics, residuals=model.residuals)
+    return model.coefficients
 
 
 # --------------------------------------------------------------------------- churn model
@@ -226,9 +228,11 @@ def fit_churn(spark: SparkSession, data_dir: str, strength: float = 1.0) -> Chur
     return ChurnResult(coef, scored.select("buyer_id", "is_train", "churn_probability", "predicted"), confusion, roc)
 
 
-def churn_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coefficients, odds ratios and importance of the churn model."""
-    return fit_churn(spark, data_dir).coefficients
+def churn_logistic_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Coefficients, odds ratios and importance of the churn model; probabilities, confusion and ROC are saved in ``out_dir``."""
+    model = fit_churn(spark, data_dir)
+    save_tables(out_dir or scratch_dir(spark, "churn-model"), probabilities=model.probabilities, confusion=model.confusion, roc=model.roc)
+    return model.coefficients
 
 
 def roc_auc_by_score(spark: SparkSession, data_dir: str, score: str = "days_since_last",

@@ -178,3 +178,18 @@ def test_tree_splits_have_the_best_gain_ratio(spark, tmp_path):
         assert splits[f"root|{first}={value}"][0] == f and math.isclose(splits[f"root|{first}={value}"][1], gain)
     sizes = {r.node: r["size"] for r in tree.nodes.collect()}
     assert sizes["root"] == 300 == sum(n for node, n in sizes.items() if node.count("|") == 2)
+
+
+def test_models_save_their_side_tables(spark, sf001, tmp_path):
+    MD.churn_logistic_model(spark, sf001, str(tmp_path / "churn"))
+    MD.ridge_regression_spend(spark, sf001, out_dir=str(tmp_path / "ridge"))
+    buyers = pd.read_parquet(f"{sf001}/buyer_profiles.parquet")
+    probabilities = spark.read.parquet(f"{tmp_path}/churn/probabilities").toPandas()
+    held = probabilities[~probabilities.is_train]
+    assert len(probabilities) == len(buyers) and probabilities.churn_probability.between(0, 1).all()
+    confusion = spark.read.parquet(f"{tmp_path}/churn/confusion").toPandas()
+    assert len(confusion) == 4 and confusion["count"].sum() == len(held)
+    assert spark.read.parquet(f"{tmp_path}/churn/roc").first().auc >= 0.75
+    residuals = spark.read.parquet(f"{tmp_path}/ridge/residuals").toPandas()
+    assert len(residuals) == buyers.spend_90d.notna().sum() and np.isclose(residuals.standardized_residual, residuals.residual / residuals.residual.std(ddof=0)).all()
+    assert set(spark.read.parquet(f"{tmp_path}/ridge/metrics").toPandas().split) == {"train", "test"}

@@ -124,7 +124,7 @@ def stacked_area(df: DataFrame, x: str, series: str, y: str) -> DataFrame:
     grid = per_x.select(x, F.inline(cells))
     ranks = agg.groupBy(series).agg(F.sum("value").alias("t")).select(
         series, F.row_number().over(Window.orderBy(F.col("t").desc(), F.col(series))).alias("series_rank"))
-    return grid.join(F.broadcast(ranks), series)
+    return grid.join(ranks, series)
 
 
 def cycle(df: DataFrame, ts: str, y: str) -> DataFrame:

@@ -82,7 +82,7 @@ def daily_channel_area(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = agg.groupBy("channel").agg(F.sum("gmv").alias("t"))
     ranks = totals.select("channel", F.rank().over(Window.orderBy(F.col("t").desc(), F.col("channel"))).alias(
         "channel_rank"))
-    return grid.join(F.broadcast(ranks), "channel").select("day", "channel", "gmv", "channel_rank")
+    return grid.join(ranks, "channel").select("day", "channel", "gmv", "channel_rank")
 
 
 def monthly_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +159,7 @@ def category_bump_ranks(spark: SparkSession, data_dir: str, top: int = 5) -> Dat
     ranked = weekly.withColumn("rank", F.rank().over(Window.partitionBy("week").orderBy(F.col("gmv").desc())))
     last_week = weekly.agg(F.max("week").alias("week"))
     tracked = ranked.join(last_week, "week").orderBy("rank", "category").limit(top).select("category")
-    return ranked.join(F.broadcast(tracked), "category").select("week", "category", "gmv", F.col("rank").cast("int"))
+    return ranked.join(tracked, "category").select("week", "category", "gmv", F.col("rank").cast("int"))
 
 
 def category_slope(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +187,7 @@ def category_channel_marimekko(spark: SparkSession, data_dir: str) -> DataFrame:
     cats = cats.withColumn("width", width).withColumn(
         "left", F.coalesce(F.sum("width").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)))
     cats = cats.withColumn("centre", F.col("left") + F.col("width") / 2)
-    return pairs.join(F.broadcast(cats), "category").select(
+    return pairs.join(cats, "category").select(
         "category", "channel", "value", safe_div(F.col("value"), F.col("cat_gmv")).alias("share"),
         "width", "left", "centre")
 
@@ -221,7 +221,7 @@ def spend_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = stats.withColumn("lo", F.col("q1") - 1.5 * iqr).withColumn("hi", F.col("q3") + 1.5 * iqr)
     v = F.col("spend_90d")
     inside = (v >= F.col("lo")) & (v <= F.col("hi"))
-    fences = spend.join(F.broadcast(stats.select("member_level", "lo", "hi")), "member_level").groupBy(
+    fences = spend.join(stats.select("member_level", "lo", "hi"), "member_level").groupBy(
         "member_level").agg(
         F.min(F.when(inside, v)).alias("lower_whisker"), F.max(F.when(inside, v)).alias("upper_whisker"),
         F.count(F.when(~inside, 1)).alias("outliers"))

@@ -18,7 +18,6 @@ DEFAULT_WIDGETS = {
     "daily_net_sales": "SELECT day, sum(net_sales) AS net_sales FROM board_daily GROUP BY day",
     "traffic_visitors": "SELECT sum(coalesce(visitors, 0)) AS value FROM traffic_daily",
     "ad_roas": "SELECT try_divide(sum(ad_revenue), sum(ad_spend)) AS value FROM ad_daily",
-    "broken_widget": "SELECT no_such_column FROM board_orders",
 }
 
 
@@ -49,6 +48,7 @@ def refresh_board(spark: SparkSession, data_dir: str, widgets: dict[str, str], p
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         rows = list(pool.map(run, widgets.items()))
+    orders.unpersist()
     return spark.createDataFrame(rows, "widget string, status string, row_count bigint, first_value string, "
                                        "error string")
 

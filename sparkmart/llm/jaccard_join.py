@@ -37,6 +37,8 @@ BAND_ROWS = 4
 BITS = 4096
 FAN_OUT = 8
 LEAF_SHINGLES = 120_000
+PAGE_BITS = 1 << 15  # of Spark's bitmap functions
+MOST_BITS = 1 << 28
 
 
 def bands_for(threshold: float, miss: float = 1e-5) -> int:
@@ -154,6 +156,24 @@ def _search(members: DataFrame, block: list[str], texts: DataFrame, width: int,
             .applyInPandas(_searcher(width, percent), "a long, b long"))
 
 
+def _texts_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``texts`` without most rows whose doc_id is not among ``wanted``, a written table, so that few are shuffled.
+
+    The ids set bits in a bitmap of ``MOST_BITS`` at most, which every scan task
+    can hold.  A join still has to leave out the few rows that share a bit.
+    """
+    bits = min(MOST_BITS, max(PAGE_BITS, 1 << (32 * wanted.count()).bit_length()))
+
+    def placed(df: DataFrame) -> DataFrame:
+        place = F.pmod(F.xxhash64("doc_id"), F.lit(bits))
+        return df.withColumn("page", F.floor(place / PAGE_BITS)).withColumn("bit", place % PAGE_BITS)
+
+    pages = written(placed(wanted.select("doc_id")).groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bitmap")), "bitmap")
+    byte = F.conv(F.hex(F.substring(F.col("bitmap"), (F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (placed(texts).join(F.broadcast(pages), "page")
+            .where(F.floor(byte / F.pow(F.lit(2), F.col("bit") % 8)) % 2 == 1).select(*texts.columns))
+
+
 def _leaf(size: str) -> F.Column:
     """Leaf of a document in a group of ``size`` shingles."""
     return F.pmod(F.xxhash64("doc_id"), F.ceil(F.col(size) / LEAF_SHINGLES))
@@ -186,7 +206,7 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80,
     centres = sizes.select(F.col("family").alias("doc_id"), "family", F.explode(F.sequence(F.lit(0), F.col("leaves") - 1)).alias("leaf"))
     members = (placed.select("doc_id", "family", "leaf").unionByName(centres).distinct()
                .withColumn("component", F.col("doc_id")))
-    links = written(_search(members, ["family", "leaf"], source, width, percent), "links")
+    links = written(_search(members, ["family", "leaf"], _texts_of(source, placed), width, percent), "links")
     joined = connected_components(links, "a", "b")
 
     current = (placed.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -212,7 +232,7 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80,
     sides = pairs.select("band", "part", F.col("part").alias("i"), F.col("other_part").alias("j")).unionAll(
         pairs.select("band", "other_part", "part", "other_part")).distinct()
     late = _search(rows.join(sides, ["band", "part"]).select("band", "i", "j", "doc_id", "component"),
-                   ["band", "i", "j"], source, width, percent)
+                   ["band", "i", "j"], _texts_of(source, rows), width, percent)
     final = connected_components(links.unionAll(late), "a", "b")
 
     named = (heads.drop("bands").join(final.withColumnRenamed("node", "head"), "head", "left")

@@ -3,18 +3,19 @@
 A page becomes a stream of structural tokens and text slots.  Repeated runs of
 tokens fold into repeated groups.  Aligning the streams of a host one after
 another, with mismatches turned into optional groups, gives a wrapper: a regular
-expression without unions that all its pages fit.  The wrapper's text slots,
-weighed by how much text the pages have there, show which container holds the
-articles of the host.  From every page the text of that container is taken,
-without menus, notices, adverts, forms and comments inside it.
+expression without unions that all its pages fit.  Where the wrapper has an
+article or main element, the text of that container is taken.  Elsewhere all
+containers count whose text varies between the pages of the host; what stays the
+same on all of them belongs to the template.  Menus, notices, adverts, forms and
+comments inside are left out.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from difflib import SequenceMatcher
 from typing import NamedTuple
 
@@ -25,11 +26,12 @@ from pyspark.sql import functions as F
 from sparkmart.llm.tables import load, written
 
 GROUP = 200
-BROADCAST_ROWS = 200_000
+PAGES = 3
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|title)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>|([^<]+|<)", re.S | re.I)
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_PAGE_PART = re.compile(r"</form\b|<(?:article|main|nav|header|footer|h1)\b", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data dfn em font i img kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -106,6 +108,9 @@ def read_page(page: str) -> tuple[list[str], list[Text]]:
                 stack.pop()
             if tag not in VOID:
                 label, outside = _label(tag, m[4])
+                if tag == "form" and not any(s[0] == "form" for s in stack):  # a form around the whole page is none to fill in
+                    part = _PAGE_PART.search(page, m.end())
+                    outside = outside and (part is None or part[0][1] == "/")
                 inner = any(s[0] in ("article", "main") for s in stack)
                 outside = outside or (tag == "header" and not inner) or bool(stack and stack[-1][2])
                 stack.append((tag, label, outside))
@@ -148,6 +153,10 @@ def align(wrapper: list[str], stream: list[str]) -> list[str]:
     return out
 
 
+def _digest(texts: list[str]) -> str:
+    return hashlib.md5("\n".join(texts).encode("utf-8", "replace"), usedforsecurity=False).hexdigest()
+
+
 def _streams(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for f in frames:
         for at in range(0, len(f), 200):
@@ -155,12 +164,13 @@ def _streams(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             rows = []
             for host, page in zip(part["host"], part["html"]):
                 tokens, texts = read_page(page or "")
-                size = Counter()
+                slots: dict[str, list[str]] = {}
                 for t in texts:
                     if t.path and t.text.strip():
-                        size[">".join(t.path)] += len(t.text)
-                rows.append((host, "\n".join(fold(tokens)), list(size), list(size.values())))
-            yield pd.DataFrame(rows, columns=["host", "stream", "paths", "sizes"])
+                        slots.setdefault(">".join(t.path), []).append(t.text.strip())
+                rows.append((host, "\n".join(fold(tokens)), list(slots), [sum(map(len, v)) for v in slots.values()],
+                             [_digest(v) for v in slots.values()], _digest([x for v in slots.values() for x in v])))
+            yield pd.DataFrame(rows, columns=["host", "stream", "paths", "sizes", "texts", "page"])
 
 
 def _infer(group: pd.DataFrame) -> pd.DataFrame:
@@ -171,12 +181,15 @@ def _infer(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, wrapper, region): the wrapper of every host and the path of the container with its articles.
+    """(host, wrapper, region, fixed): the wrapper of every host, the path of its article element, and containers of the template.
+
+    ``region`` is null for hosts without article or main element.  ``fixed``
+    lists containers with one and the same text on at least ``PAGES`` pages that differ.
 
     Equal streams are aligned once.  Hosts with many different streams are
     aligned in groups, then their groups' wrappers with each other.
     """
-    streams = written(pages.select("host", "html").mapInPandas(_streams, "host string, stream string, paths array<string>, sizes array<long>"), "streams")
+    streams = written(pages.select("host", "html").mapInPandas(_streams, "host string, stream string, paths array<string>, sizes array<long>, texts array<string>, page string"), "streams")
     level = streams.groupBy("host", "stream").agg(F.count("*").alias("n")).drop("n")
     parts = level.groupBy("host").agg(F.ceil(F.count("*") / GROUP).alias("parts"))
     grouped = (level.join(parts, "host").withColumn("part", F.pmod(F.xxhash64("stream"), "parts")).groupBy("host", "part")
@@ -187,25 +200,28 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
     inner = F.regexp_extract("wrapper", r"(?m)^<((?:article|main)[^>?]*)>", 1)  # a container that every page of the host has
     region = (sizes.join(wrappers, "host").withColumn("article", inner)
               .withColumn("at", F.when(F.col("article") != "", F.array_position(F.split("paths", ">"), F.col("article"))).otherwise(0))
-              .withColumn("region", F.when(F.col("at") > 0, F.array_join(F.slice(F.split("paths", ">"), 1, F.greatest("at", F.lit(1))), ">"))
-                          .otherwise(F.col("paths")))
+              .where("at > 0").withColumn("region", F.array_join(F.slice(F.split("paths", ">"), F.lit(1), F.col("at").cast("int")), ">"))
               .groupBy("host", "region").agg(F.sum("size").alias("size")).groupBy("host").agg(F.max_by("region", F.struct("size", "region")).alias("region")))
-    return wrappers.join(region, "host", "left")
+    fixed = (streams.select("host", "page", F.explode(F.arrays_zip("paths", "texts")).alias("s")).distinct()
+             .groupBy("host", "s.paths").agg(F.count("*").alias("pages"), F.min("s.texts").alias("low"), F.max("s.texts").alias("high"))
+             .where(f"pages >= {PAGES} and low = high").groupBy("host").agg(F.collect_list("paths").alias("fixed")))
+    return wrappers.join(region, "host", "left").join(fixed, "host", "left")
 
 
-def main_text(page: str, region: str | None) -> str:
-    """Text of the host's article container, or of the whole page where the page lacks it."""
+def main_text(page: str, region: str | None, fixed: Collection[str] = ()) -> str:
+    """Text of the host's article container; where the page lacks it, of all containers but the ``fixed`` ones."""
     texts = read_page(page)[1]
-    if region:
-        inside = tuple(region.split(">"))
-        if any(t.path[: len(inside)] == inside and t.text.strip() for t in texts):
-            texts = [t for t in texts if not t.path or t.path[: len(inside)] == inside]
+    inside = tuple(region.split(">")) if region else ()
+    if region and any(t.path[: len(inside)] == inside and t.text.strip() for t in texts):
+        texts = [t for t in texts if not t.path or t.path[: len(inside)] == inside]
+    elif len(fixed):
+        texts = [t for t in texts if ">".join(t.path) not in fixed]
     return " ".join("".join(t.text for t in texts).split())
 
 
 def _extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for f in frames:
-        text = [main_text(page or "", region) for page, region in zip(f["html"], f["region"])]
+        text = [main_text(page or "", region, () if fixed is None else fixed) for page, region, fixed in zip(f["html"], f["region"], f["fixed"])]
         yield pd.DataFrame({"page_id": f["page_id"], "url": f["url"], "text": text, "n_chars": [len(t) for t in text]})
 
 
@@ -217,9 +233,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/@]*@)?([^/:?#]+)", 1)), F.lit(""))
     sited = pages.select("page_id", "url", "html", host.alias("host"))
-    regions = written(host_wrappers(sited).select("host", "region"), "wrappers")
-    regions = F.broadcast(regions) if regions.count() <= BROADCAST_ROWS else regions
-    return (sited.join(regions, "host", "left").select("page_id", "url", "html", "region")
+    regions = written(host_wrappers(sited).select("host", "region", "fixed"), "wrappers")
+    return (sited.join(regions, "host", "left").select("page_id", "url", "html", "region", "fixed")
             .mapInPandas(_extract, "page_id long, url string, text string, n_chars long"))
 
 

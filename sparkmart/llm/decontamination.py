@@ -8,8 +8,8 @@ benchmark are joined by hash with those of the documents, in either template.
 A window only counts when its slots are filled consistently: where the item
 repeats a value, the document must repeat one too, and nowhere else.
 
-The benchmark's windows start at every word, those of documents at every fourth,
-so any shared run of eleven words is met.  Shorter items are never reported.
+Windows start at every word of both.  An item of fewer words than a window is
+one window by itself, and only found whole.
 All steps are DataFrame operations.
 """
 
@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from sparkmart.llm.tables import load, written
 
 WINDOW = 8
-STRIDE = 4
-LITERALS = 4
+LITERALS = 4  # words of a window that are no placeholders; all of them in windows of fewer words
 BROADCAST_ROWS = 1_000_000
 NUMBER, NAME, UNIT = "№", "ⓝ", "ⓤ"
 UNITS = ("mm|cm|km|m|mg|kg|g|ml|l|ms|s|min|h|hours?|minutes?|seconds?|days?|weeks?|months?|years?|meters?|metres?|miles?|feet|inches|"
@@ -50,28 +49,32 @@ def _templates(text: str) -> list[Column]:
     return [_words(_template(F.col(text), names)).alias(name) for name, names in (("template", True), ("plain", False))]
 
 
-def _slots(template: Column, words: Column) -> Column:
-    """The words of a window that stand at placeholders."""
-    return F.filter(F.zip_with(template, words, lambda t, w: F.when(t.isin(NUMBER, NAME, UNIT), F.lower(w))), lambda w: w.isNotNull())
-
-
 def _pattern(slots: Column) -> Column:
     """Which slots hold equal values, whatever the values are."""
     return F.transform(slots, lambda s: F.array_position(slots, s))
 
 
-def _window_starts(words: Column, stride: int) -> Column:
-    last = F.size(words) - WINDOW
-    return F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(stride)))
-
+def _slots(template: Column, words: Column) -> Column:
+    """The words of a window that stand at placeholders."""
+    return F.filter(F.zip_with(template, words, lambda t, w: F.when(t.isin(NUMBER, NAME, UNIT), F.lower(w))), lambda w: w.isNotNull())
 
-def _slice(words: Column, at: Column) -> Column:
-    return F.slice(words, at + 1, WINDOW)
 
+def _windows(texts: DataFrame, key: str, width: Column) -> DataFrame:
+    """(key, start, width, window, template, words) of all windows, in either template; ``window`` is the template's hash.
 
-def _hash(words: Column, at: Column) -> Column:
-    """Hash of a window; single elements are read, as a slice inside a lambda would copy the whole text's words."""
-    return F.xxhash64(*[F.get(words, at + k) for k in range(WINDOW)])
+    Spark copies a window's words only where a join with a broadcast table keeps it.
+    """
+    both = (texts.select(key, *_templates("text"), _words(F.col("text")).alias("words"))
+            .select(key, "words", F.size("template").alias("n"), F.concat("template", "plain").alias("both")))
+    # the outer form keeps Spark from testing for empty arrays first, which would build every template twice
+    placed = (both.select("*", F.explode_outer(F.when(F.size("both") > 0, F.sequence(F.lit(0), F.size("both") - 1))).alias("at"))
+              .select("*", width.alias("width")))
+    at, n = F.col("at"), F.col("n")
+    start = F.when(at < n, at).otherwise(at - n)
+    inside = at + F.col("width") <= F.when(at < n, n).otherwise(F.size("both"))
+    template = F.slice("both", at + 1, F.col("width"))
+    return placed.select(key, start.alias("start"), "width", F.when(inside, F.xxhash64(template)).alias("window"),
+                         template.alias("template"), F.slice("words", start + 1, F.col("width")).alias("words"))
 
 
 def _small(df: DataFrame) -> DataFrame:
@@ -85,32 +88,18 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", tex
     ``same_values`` tells a plain copy from a re-parameterised one.  Null and
     short texts match nothing.  Rows that share a key count as one document.
     """
-    items = (benchmark.where("item_id is not null").select("item_id", _spaced(F.col("text")).alias("text"))
-             .select("item_id", F.explode(F.array(*_templates("text"))).alias("template"), _words(F.col("text")).alias("words"))
-             .select("*", F.explode_outer(_window_starts(F.col("template"), 1)).alias("start"))
-             .select("item_id", _hash(F.col("template"), F.col("start")).alias("window"),
-                     _slice(F.col("template"), F.col("start")).alias("template"), _slice(F.col("words"), F.col("start")).alias("words"))
-             .where(F.size(F.filter("template", lambda t: ~t.isin(NUMBER, NAME, UNIT))) >= LITERALS)
-             .select("item_id", "window", _slots(F.col("template"), F.col("words")).alias("slots")))
-    windows = written(items.distinct(), "items")
+    items = benchmark.where("item_id is not null").select("item_id", _spaced(F.col("text")).alias("text"))
+    literals = F.size(F.filter("template", lambda t: ~t.isin(NUMBER, NAME, UNIT)))
+    known = written(_windows(items, "item_id", F.least(F.lit(WINDOW), F.greatest(F.lit(1), F.col("n"))))
+                    .where(F.col("window").isNotNull() & (literals >= F.least(F.lit(LITERALS), F.col("width"))))
+                    .select("item_id", "width", "window", _slots(F.col("template"), F.col("words")).alias("slots")).distinct(), "items")
+    widths = [F.lit(r.width) for r in known.select("width").distinct().collect()] or [F.lit(WINDOW)]
     source = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc_id"), _spaced(F.col(text)).alias("text"))
-
-    def hashes(template: str) -> Column:
-        return F.transform(_window_starts(F.col(template), STRIDE), lambda i: F.struct(
-            i.alias("start"), F.lit(template == "plain").alias("lower"), _hash(F.col(template), i).alias("window")))
-
-    hashed = source.select("doc_id", *_templates("text")).select("doc_id", F.concat(hashes("template"), hashes("plain")).alias("windows"))
-    # the outer form keeps Spark from testing for empty arrays first, which would build every template twice
-    known = _small(written(windows.select("window").distinct(), "windows"))
-    met = written(hashed.select("doc_id", F.inline_outer("windows")).join(known, "window").select("doc_id", "start", "lower", "window"), "met")
-    places = _small(written(met.groupBy("doc_id").agg(F.collect_set(F.struct("start", "lower", "window")).alias("met")), "places"))
-    filled = (source.join(places, "doc_id")
-              .select("doc_id", "met", *_templates("text"), _words(F.col("text")).alias("words"))
-              .select("doc_id", "template", "plain", "words", F.inline_outer("met"))
-              .withColumn("template", F.when(F.col("lower"), _slice(F.col("plain"), F.col("start"))).otherwise(_slice(F.col("template"), F.col("start"))))
-              .select("doc_id", "start", "window",
-                      _slots(F.col("template"), _slice(F.col("words"), F.col("start"))).alias("own")))
-    return (filled.join(windows, "window").where(_pattern(F.col("own")) == _pattern(F.col("slots")))
+    # written, so that the comparison below doesn't become part of the join, which would then copy the words of every window
+    met = written(_windows(source, "doc_id", F.explode(F.array(*widths)) if len(widths) > 1 else widths[0])
+                  .join(_small(known), ["window", "width"])
+                  .select("doc_id", "item_id", "start", "slots", _slots(F.col("template"), F.col("words")).alias("own")), "met")
+    return (met.where(_pattern(F.col("own")) == _pattern(F.col("slots")))
             .groupBy("doc_id", "item_id").agg(
                 F.countDistinct("start").alias("n_windows"), F.min(F.col("own") == F.col("slots")).alias("same_values")))
 

@@ -48,6 +48,19 @@ def test_only_touched_days_are_renewed(spark, tmp_path):
     assert {str(r.day): r.orders for r in days} == {"2026-03-01": 1, "2026-03-03": 1, "2026-03-05": 0}
 
 
+def test_files_do_not_multiply_with_days(spark, tmp_path):
+    """Made-up lines of 90 days in two arrivals."""
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    for i in range(2):
+        (spark.range(i * 900, i * 900 + 900).selectExpr("id as line_id", "'s' as shop_id", "cast(date_add(date'2026-01-01', cast(id % 90 as int)) as string) as order_date",
+                                                        "concat('o', id) as order_id", "'2' as payment_amount", "'paid' as order_status")
+         .coalesce(1).write.parquet(f"{src}/part={i}"))
+    got = orders_stream.run(spark, f"{src}/*", str(tmp_path / "ck"), out, files_per_batch=1).collect()
+    assert len(got) == 90 and {r.paid_gmv for r in got} == {40}
+    for i in range(2):
+        assert len(list((tmp_path / "out" / "orders" / f"batch={i}").rglob("*.parquet"))) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_traffic_stream_counts_repeats_once(spark, sf001, tmp_path):
     tr = read_table(spark, sf001, "traffic_daily")
     src = str(tmp_path / "src")

@@ -98,3 +98,31 @@ def test_file_stream_takes_each_path_once(spark, sf001, tmp_path):
     expected = vis.sort_values(["modified_at", "file_id"]).groupby("path").head(1)[
         ["file_id", "path", "modified_at", "content"]]
     assert_same(got, expected)
+
+
+def test_file_stream_reads_no_versions_of_taken_paths():
+    def versions():
+        raise AssertionError("versions of a taken path were read")
+        yield
+
+    class Taken:
+        exists = True
+
+    assert list(files_stream._first_version(("a.csv",), versions(), Taken())) == []
+
+
+def test_file_stream_takes_the_earliest_version_with_its_exact_time(spark, tmp_path):
+    # Made-up files: versions out of order, without a time, of the same time, twice the same; 05:30 UTC is in the hour that New York has twice.
+    rows = [(4, "in/a.csv", "2025-11-02 05:30:00.000001", "a4"), (3, "in/a.csv", None, "a3"), (5, "in/a.csv", "2025-11-02 06:30:00", "a5"),
+            (7, "in/b.csv", "2025-01-01 00:00:00", "b7"), (6, "in/b.csv", "2025-01-01 00:00:00", None), (6, "in/b.csv", "2025-01-01 00:00:00", None),
+            (8, "in/c.csv", None, "c8"), (9, "in/~c.csv", "2025-01-01 00:00:00", "hidden"), (10, None, "2025-01-01 00:00:00", "no path")]
+    files = spark.createDataFrame(rows, "file_id long, path string, modified_at string, content string").withColumn("modified_at", F.col("modified_at").cast("timestamp"))
+    files.coalesce(1).write.parquet(str(tmp_path / "src"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = files_stream.run(spark, str(tmp_path / "src"), str(tmp_path / "ck"), str(tmp_path / "target"))
+        found = {(r.file_id, r.path, r.at, r.content) for r in got.withColumn("at", F.unix_micros("modified_at")).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found == {(4, "in/a.csv", 1762061400000001, "a4"), (6, "in/b.csv", 1735689600000000, None), (8, "in/c.csv", None, "c8")}

product_affinity_pairs: shuffle orders and purchases once

Symptom: product_affinity_pairs shuffled about seven times its input.
Evidence: On 42 MB of order lines it wrote 298 MB and read 497 MB of shuffle data; the orders were brought together once for the number of buyers and up to three times more for the pairs, because filters that differed a little kept Spark from sharing the work.
Fix: The number of buyers is now a subquery of the same plan, all counts start from the same distinct purchases by buyer, and missing ids are filtered in a form that Spark sees as equal everywhere; nothing is cached or forced to be broadcast.
Effect: at 1 GB of input CPU 629 -> 464 s, shuffle 2.89 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.26 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 2666 -> 1796 s, shuffle 17.50 -> 9.72 GB, spill 0.23 -> 0.17 GB, read 3.15 -> 1.58 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 592 -> 439 s, shuffle 2.82 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.26 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -32,13 +32,15 @@ def co_bought(bought: DataFrame, part: int = BASKET_PART) -> DataFrame:
 def product_affinity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of products that a buyer has both bought, with support and lift."""
     orders = effective_orders(read_table(spark, data_dir, "order_lines"))
-    bought = orders.select(blank_to_null("buyer_id").alias("buyer_id"), blank_to_null("product_id").alias("product_id")).dropna().distinct()
-    buyers = bought.agg(F.countDistinct("buyer_id")).first()[0]
+    # Every count below starts from the same rows by buyer, so Spark shuffles them once; dropna() would keep it from seeing that they are the same.
+    bought = (orders.select(blank_to_null("buyer_id").alias("buyer_id"), blank_to_null("product_id").alias("product_id"))
+              .where("buyer_id is not null and product_id is not null").distinct().repartition("buyer_id"))
+    buyers = bought.agg(F.countDistinct("buyer_id")).scalar()
     of_product = bought.groupBy("product_id").agg(F.count("*").alias("n"))
     pairs = (co_bought(bought).join(of_product.select(F.col("product_id").alias("product_a"), F.col("n").alias("buyers_a")), "product_a")
              .join(of_product.select(F.col("product_id").alias("product_b"), F.col("n").alias("buyers_b")), "product_b"))
     both = F.col("buyers_both")
-    return pairs.select("product_a", "product_b", "buyers_both", "buyers_a", "buyers_b", (both / F.lit(buyers)).alias("support"),
+    return pairs.select("product_a", "product_b", "buyers_both", "buyers_a", "buyers_b", (both / buyers).alias("support"),
                         (both.cast("double") * buyers / (F.col("buyers_a").cast("double") * F.col("buyers_b"))).alias("lift"))
 
 
